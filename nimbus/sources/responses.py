@@ -108,7 +108,8 @@ def fetch(plan: DataFrame, source: str, transport_factory: Callable[[], Transpor
     """
     url = ARCHIVE_URL if source == "archive" else FORECAST_URL
     cols = ["station_id", "latitude", "longitude", "start_date", "end_date", "past_days", "forecast_days", "hourly"]
-    plan = plan.select(*[F.col(c) if c in plan.columns else F.lit(None).alias(c) for c in cols])
+    types = {"start_date": "string", "end_date": "string", "past_days": "int", "forecast_days": "int", "hourly": "string"}
+    plan = plan.select(*[F.col(c) if c in plan.columns else F.lit(None).cast(types[c]).alias(c) for c in cols])
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport_factory()
