@@ -367,7 +367,13 @@ def training_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_record(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _training(spark, base_dir).record
+    """The newest run record of the model trained on these tables, training one when none exists."""
+    runs = join(model_dir_for(spark, base_dir), "runs")
+    if not has_data(spark, runs):
+        return _training(spark, base_dir).record
+    records = spark.read.parquet(runs)
+    newest = records.agg(F.max("run_name")).first()[0]
+    return records.where(F.col("run_name") == newest)
 
 
 def train_gbt(spark: SparkSession, base_dir: str) -> DataFrame:

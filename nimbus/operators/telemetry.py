@@ -12,9 +12,19 @@ from pyspark.sql import functions as F
 from nimbus import spec
 
 
-def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; copies are identical, so any copy will do."""
-    return requests.dropDuplicates(["request_id"])
+def unique_requests(requests: DataFrame, *keys: str | Column) -> DataFrame:
+    """One row per request: ``endpoint``, any extra ``keys``, ``status``, ``latency_s``.
+
+    Re-sent lines are identical copies, so grouping by the output keys plus
+    request_id deduplicates them.  The grouping is a hash aggregate that
+    combines copies on the map side, and even a dominant endpoint spreads
+    over many reducers because request_id is part of the shuffle key.
+    """
+    return (
+        requests.groupBy("endpoint", *keys, "request_id")
+        .agg(F.max("status").alias("status"), F.max("latency_s").alias("latency_s"))
+        .drop("request_id")
+    )
 
 
 def is_error(status: Column | None = None) -> Column:
@@ -92,8 +102,8 @@ def sliding_window_aggregates(
     per_window = window_seconds // slide_seconds
     lat = F.col("latency_s")
     slots = (
-        unique_requests(requests)
-        .groupBy("endpoint", _slot_start(F.col("ts"), slide_seconds).alias("slot"))
+        unique_requests(requests, _slot_start(F.col("ts"), slide_seconds).alias("slot"))
+        .groupBy("endpoint", "slot")
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(is_error()).alias("errors"),
