@@ -17,9 +17,18 @@ from nimbus.functions.timefmt import ISO_MINUTE_PATTERN, parse_iso, to_text
 TIME_FIELD = rf"^{ISO_MINUTE_PATTERN}$"
 
 
+# White space removed from line ends: space, tab, line feed, vertical tab, form feed, carriage return.
+TRAILING_SPACE = " \t\n\u000b\f\r"
+
+
 def _clean(line):
-    """The line without trailing white space, carriage returns included."""
-    return F.regexp_replace(line, r"\s+$", "")
+    """The line without trailing white space, carriage returns included.
+
+    A character trim rather than a regular expression: Catalyst inlines this
+    expression into the pushed-down data-line filter, so it runs several
+    times per line and must stay cheap.
+    """
+    return F.rtrim(line, F.lit(TRAILING_SPACE))
 
 
 def finite_double(text):

@@ -108,3 +108,4 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     """Read several folders of one table as a single DataFrame."""
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
