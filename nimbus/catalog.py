@@ -218,11 +218,11 @@ def chronological_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     lines, obs = _t(spark, base_dir, "history_lines"), _t(spark, base_dir, "observations")
-    hist = td.history_buckets(lines)
+    extended = td.training_series(lines, obs)
     split = _split(spark, base_dir)
     return series.series_coverage({
-        "history": hist,
-        "store": series.rows_after_history(obs, hist),
+        "history": extended.where(F.col("source") == "history"),
+        "store": extended.where(F.col("source") == "store"),
         "train": split.where(F.col("split") == "train"),
         "test": split.where(F.col("split") == "test"),
     })

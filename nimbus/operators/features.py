@@ -80,7 +80,7 @@ def feature_table(series: DataFrame) -> DataFrame:
     any feature is NULL are dropped, so each station's first 8 rows vanish.
     """
     feats = feature_columns()
-    out = series.repartition(spec.KEY).select(spec.KEY, spec.TS, spec.VALUE, *[c.alias(n) for n, c in feats.items()])
+    out = series.select(spec.KEY, spec.TS, spec.VALUE, *[c.alias(n) for n, c in feats.items()])
     return out.dropna(subset=[spec.VALUE, *spec.FEATURES])
 
 

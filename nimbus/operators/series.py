@@ -59,29 +59,34 @@ def history_end(history_buckets: DataFrame) -> DataFrame:
     return history_buckets.groupBy(spec.KEY).agg(F.max(spec.TS).alias("_history_end"))
 
 
-def rows_after_history(obs: DataFrame, history_buckets: DataFrame) -> DataFrame:
-    """Store rows strictly later than the station's last history bucket.
+def extend_history(history_buckets: DataFrame, obs: DataFrame) -> DataFrame:
+    """The training series: history buckets, then the store rows newer than the last bucket.
 
-    A station without history keeps all its rows.  The end table has one row
-    per station; adaptive execution broadcasts it when it is small at run time.
+    Returns ``station_id, ts, value, source`` with source 'history' or
+    'store'.  Both inputs meet in one hash partitioning by station: the
+    store copies are deduplicated there, the history end is a window
+    maximum over the station, and the feature windows that usually follow
+    reuse the same partitioning, so no second scan, join or shuffle is needed.
     """
-    end = history_end(history_buckets)
+    hist = history_buckets.select(spec.KEY, spec.TS, spec.VALUE, F.lit("history").alias("source"))
+    store = obs.select(spec.KEY, spec.TS, spec.VALUE, F.lit("store").alias("source"))
+    both = by_station(hist.unionByName(store)).dropDuplicates([spec.KEY, spec.TS, "source"])
+    is_hist = F.col("source") == "history"
+    end = F.max(F.when(is_hist, F.col(spec.TS))).over(Window.partitionBy(spec.KEY))
     return (
-        distinct_rows(obs)
-        .join(end, spec.KEY, "left")
-        .where(F.col("_history_end").isNull() | (F.col(spec.TS) > F.col("_history_end")))
-        .select(spec.KEY, spec.TS, spec.VALUE)
+        both.withColumn("_history_end", end)
+        .where(is_hist | F.col("_history_end").isNull() | (F.col(spec.TS) > F.col("_history_end")))
+        .drop("_history_end")
     )
 
 
-def extend_history(history_buckets: DataFrame, obs: DataFrame) -> DataFrame:
-    """The training series: history buckets, then the newer store rows.
+def rows_after_history(obs: DataFrame, history_buckets: DataFrame) -> DataFrame:
+    """Store rows strictly later than the station's last history bucket.
 
-    Returns ``station_id, ts, value, source`` with source 'history' or 'store'.
+    A station without history keeps all its rows; holes before the end of
+    history are not filled.
     """
-    hist = history_buckets.select(spec.KEY, spec.TS, spec.VALUE, F.lit("history").alias("source"))
-    store = rows_after_history(obs, history_buckets).withColumn("source", F.lit("store"))
-    return hist.unionByName(store)
+    return extend_history(history_buckets, obs).where(F.col("source") == "store").select(spec.KEY, spec.TS, spec.VALUE)
 
 
 def recent_history(obs: DataFrame, n: int = spec.RECENT_ROWS) -> DataFrame:

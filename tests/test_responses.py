@@ -21,6 +21,8 @@ T = dt.datetime(2025, 6, 1, 4)
 
 
 def test_reasons_and_rows(spark):
+    # Made-up responses for the test: a timeout, an error body, unequal arrays,
+    # a body cut off mid-text, a body without times, and one good answer.
     df = resp(spark, [
         (1, "S1", "archive", T, None, None),
         (2, "S1", "archive", T, 503, '{"error": true}'),
