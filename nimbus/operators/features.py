@@ -1,31 +1,33 @@
 """Calendar, lag and rolling features without leaking future values.
 
 All window features share one specification, partitioned by station and
-ordered by time, so Catalyst evaluates them in a single sort and window pass.
+time block and ordered by time, so Catalyst evaluates them in a single sort
+and window pass; each block carries the 8 rows before it, which is as far
+back as any feature looks, so blocks give the same values as whole stations.
 Lags count rows, not time: after a gap the 8-row lag lies further back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus import spec
 from nimbus.functions.calendar import cycles
 from nimbus.functions.timefmt import hours_after
-from nimbus.operators.series import distinct_rows, recent_history, station_window
+from nimbus.operators.series import block_window, distinct_rows, over_blocks, recent_history
 
 
-def lag_columns(value: Column | None = None) -> dict[str, Column]:
+def lag_columns(value: Column | None = None, window: Window | None = None) -> dict[str, Column]:
     value = F.col(spec.VALUE) if value is None else value
-    w = station_window()
+    w = block_window() if window is None else window
     return {f"lag_{k}": F.lag(value, k).over(w) for k in spec.LAGS}
 
 
-def rolling_columns(value: Column | None = None, rows: int = spec.ROLL_ROWS) -> dict[str, Column]:
+def rolling_columns(value: Column | None = None, rows: int = spec.ROLL_ROWS, window: Window | None = None) -> dict[str, Column]:
     """Mean and sample deviation of the ``rows`` previous values, NULL unless all are present."""
     value = F.col(spec.VALUE) if value is None else value
-    frame = station_window().rowsBetween(-rows, -1)
+    frame = (block_window() if window is None else window).rowsBetween(-rows, -1)
     complete = F.count(value).over(frame) == F.lit(rows)
     return {
         f"roll_mean_{rows}": F.when(complete, F.avg(value).over(frame)),
@@ -33,33 +35,42 @@ def rolling_columns(value: Column | None = None, rows: int = spec.ROLL_ROWS) ->
     }
 
 
-def trend_column(value: Column | None = None) -> Column:
+def trend_column(value: Column | None = None, window: Window | None = None) -> Column:
     value = F.col(spec.VALUE) if value is None else value
-    w = station_window()
+    w = block_window() if window is None else window
     return F.lag(value, 1).over(w) - F.lag(value, 2).over(w)
 
 
-def feature_columns(ts: Column | None = None, value: Column | None = None) -> dict[str, Column]:
-    """All 11 features by name, in model order."""
+def feature_columns(ts: Column | None = None, value: Column | None = None, window: Window | None = None) -> dict[str, Column]:
+    """All 11 features by name, in model order.
+
+    The window defaults to :func:`block_window`, for frames built by
+    :func:`with_lookback`; pass ``station_window()`` to run over whole stations.
+    """
     ts = F.col(spec.TS) if ts is None else ts
-    cols = {**cycles(ts), **lag_columns(value), **rolling_columns(value), "trend_1": trend_column(value)}
+    cols = {
+        **cycles(ts),
+        **lag_columns(value, window),
+        **rolling_columns(value, window=window),
+        "trend_1": trend_column(value, window),
+    }
     return {name: cols[name] for name in spec.FEATURES}
 
 
 def lag_features(obs: DataFrame) -> DataFrame:
-    return distinct_rows(obs, for_windows=True).select(spec.KEY, spec.TS, *[c.alias(n) for n, c in lag_columns().items()])
+    return over_blocks(distinct_rows(obs), lag_columns()).drop(spec.VALUE)
 
 
 def rolling_mean(obs: DataFrame) -> DataFrame:
-    return distinct_rows(obs, for_windows=True).select(spec.KEY, spec.TS, rolling_columns()["roll_mean_8"].alias("roll_mean_8"))
+    return over_blocks(distinct_rows(obs), {"roll_mean_8": rolling_columns()["roll_mean_8"]}).drop(spec.VALUE)
 
 
 def rolling_std(obs: DataFrame) -> DataFrame:
-    return distinct_rows(obs, for_windows=True).select(spec.KEY, spec.TS, rolling_columns()["roll_std_8"].alias("roll_std_8"))
+    return over_blocks(distinct_rows(obs), {"roll_std_8": rolling_columns()["roll_std_8"]}).drop(spec.VALUE)
 
 
 def trend(obs: DataFrame) -> DataFrame:
-    return distinct_rows(obs, for_windows=True).select(spec.KEY, spec.TS, trend_column().alias("trend_1"))
+    return over_blocks(distinct_rows(obs), {"trend_1": trend_column()}).drop(spec.VALUE)
 
 
 def hour_cycle(obs: DataFrame) -> DataFrame:
@@ -79,8 +90,7 @@ def feature_table(series: DataFrame) -> DataFrame:
     that they still occupy their place in the lag order.  Rows whose label or
     any feature is NULL are dropped, so each station's first 8 rows vanish.
     """
-    feats = feature_columns()
-    out = series.select(spec.KEY, spec.TS, spec.VALUE, *[c.alias(n) for n, c in feats.items()])
+    out = over_blocks(series.select(spec.KEY, spec.TS, spec.VALUE), feature_columns())
     return out.dropna(subset=[spec.VALUE, *spec.FEATURES])
 
 

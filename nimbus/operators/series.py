@@ -1,43 +1,92 @@
 """Per-station series: deduplication, ordering, merging history with the store.
 
 A series is a long table ``station_id, ts, value``.  Row order only exists
-inside a window partitioned by station and ordered by time; every operator
-here is expressed that way, so the work spreads across stations.
+inside a window ordered by time.  Windows that look back a few rows run
+per (station, time block), each block carrying the rows just before it, and
+whole-station quantities (ends, starts, offsets) are partial aggregates, so
+neither a dense station nor its duplicate copies land on a single task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus import spec
 from nimbus.functions.timefmt import hours_after
 
 
-def by_station(df: DataFrame) -> DataFrame:
-    """Hash-partition by station so a following dedupe and window share one shuffle."""
-    return df.repartition(spec.KEY)
-
-
-def distinct_rows(obs: DataFrame, for_windows: bool = False) -> DataFrame:
+def distinct_rows(obs: DataFrame) -> DataFrame:
     """One row per (station_id, ts); stored copies are identical, so any copy will do.
 
-    With ``for_windows`` the rows are first hash-partitioned by station: the
-    deduplication then runs inside that partitioning and the station windows
-    that follow need no second shuffle.
+    The deduplication is a hash aggregate on (station_id, ts): copies
+    combine on every map task before the shuffle, and the shuffle key
+    spreads even the station holding most rows over all partitions.
     """
-    rows = obs.select(spec.KEY, spec.TS, spec.VALUE)
-    if for_windows:
-        rows = by_station(rows)
-    return rows.dropDuplicates([spec.KEY, spec.TS])
+    return obs.select(spec.KEY, spec.TS, spec.VALUE).dropDuplicates([spec.KEY, spec.TS])
 
 
 def station_window() -> Window:
     return Window.partitionBy(spec.KEY).orderBy(spec.TS)
 
 
+def block_window() -> Window:
+    """Time order inside one station's block; see :func:`with_lookback`."""
+    return Window.partitionBy(spec.KEY, "_block").orderBy(spec.TS)
+
+
+def _block_of(ts: Column, unit: str) -> Column:
+    return F.date_trunc(unit, ts)
+
+
+def with_lookback(series: DataFrame, rows: int = spec.LOOKBACK_ROWS, unit: str = spec.BLOCK_UNIT) -> DataFrame:
+    """Cut each station's series into time blocks, each carrying the ``rows`` rows before it.
+
+    Adds ``_block`` (start of the block) and ``_lookback`` (true for rows
+    copied from earlier blocks).  A window partitioned by station and block
+    (:func:`block_window`) that looks back at most ``rows`` rows then gives
+    every block's own rows the same result as a window over the whole
+    station, while a station's series spreads over as many tasks as it has
+    blocks.
+
+    The rows preceding a block are found without touching whole series:
+    each block keeps its newest ``rows`` rows (a per-task group limit), and
+    the blocks' tails, one short array per block, are chained over the
+    previous ``rows`` blocks; since every block holds at least one row,
+    those blocks hold the ``rows`` rows that precede it.
+    """
+    cols = [spec.TS] + [c for c in series.columns if c != spec.TS]
+    blocked = series.withColumn("_block", _block_of(F.col(spec.TS), unit))
+    newest = Window.partitionBy(spec.KEY, "_block").orderBy(F.col(spec.TS).desc())
+    tails = (
+        blocked.withColumn("_r", F.row_number().over(newest))
+        .where(F.col("_r") <= rows)
+        .groupBy(spec.KEY, "_block")
+        .agg(F.collect_list(F.struct(*cols)).alias("_tail"))
+    )
+    earlier = Window.partitionBy(spec.KEY).orderBy("_block").rowsBetween(-rows, -1)
+    before = F.sort_array(F.flatten(F.collect_list("_tail").over(earlier)))
+    carried = (
+        tails.select(spec.KEY, "_block", before.alias("_before"))
+        .select("_block", F.explode(F.slice("_before", F.greatest(F.size("_before") - rows + 1, F.lit(1)), rows)).alias("_row"))
+        .select(*[F.col("_row")[c].alias(c) for c in series.columns], "_block", F.lit(True).alias("_lookback"))
+    )
+    return blocked.withColumn("_lookback", F.lit(False)).unionByName(carried)
+
+
+def over_blocks(series: DataFrame, columns: dict[str, Column], rows: int = spec.LOOKBACK_ROWS) -> DataFrame:
+    """``series`` with window ``columns`` (over :func:`block_window`) evaluated block by block.
+
+    The columns may look back at most ``rows`` rows; rows copied in from
+    earlier blocks only feed the windows and are dropped afterwards.
+    """
+    blocked = with_lookback(series, rows)
+    out = blocked.select(*series.columns, "_lookback", *[c.alias(n) for n, c in columns.items()])
+    return out.where(~F.col("_lookback")).drop("_lookback")
+
+
 def observation_scan(obs: DataFrame) -> DataFrame:
     """The store as a typed series table, one row per station and time."""
     return distinct_rows(obs)
@@ -49,9 +98,22 @@ def drop_incomplete(obs: DataFrame) -> DataFrame:
     return distinct_rows(obs).where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
 
 
-def chronological_order(obs: DataFrame) -> DataFrame:
-    """Number each station's distinct rows 1, 2, ... in time order."""
-    return distinct_rows(obs, for_windows=True).withColumn("seq", F.row_number().over(station_window()))
+def chronological_order(obs: DataFrame, unit: str = spec.BLOCK_UNIT) -> DataFrame:
+    """Number each station's distinct rows 1, 2, ... in time order.
+
+    Rows are numbered inside (station, block) and shifted by the number of
+    the station's rows in earlier blocks, a running sum over one count row
+    per block, so no task holds a whole station.
+    """
+    rows = distinct_rows(obs).withColumn("_block", _block_of(F.col(spec.TS), unit))
+    counts = rows.groupBy(spec.KEY, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(spec.KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(spec.KEY, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        rows.withColumn("_r", F.row_number().over(block_window()))
+        .join(offsets, [spec.KEY, "_block"])
+        .select(spec.KEY, spec.TS, spec.VALUE, (F.col("_r") + F.col("_offset")).cast("int").alias("seq"))
+    )
 
 
 def history_end(history_buckets: DataFrame) -> DataFrame:
@@ -62,22 +124,23 @@ def history_end(history_buckets: DataFrame) -> DataFrame:
 def extend_history(history_buckets: DataFrame, obs: DataFrame) -> DataFrame:
     """The training series: history buckets, then the store rows newer than the last bucket.
 
+    ``history_buckets`` holds one row per (station_id, ts), as resampling gives.
+
     Returns ``station_id, ts, value, source`` with source 'history' or
-    'store'.  Both inputs meet in one hash partitioning by station: the
-    store copies are deduplicated there, the history end is a window
-    maximum over the station, and the feature windows that usually follow
-    reuse the same partitioning, so no second scan, join or shuffle is needed.
+    'store'.  Store copies are deduplicated by a map-side combined
+    aggregate, and each station's history end is a partial aggregate
+    joined back by station (one row per station, broadcast by adaptive
+    execution when its measured size allows).
     """
     hist = history_buckets.select(spec.KEY, spec.TS, spec.VALUE, F.lit("history").alias("source"))
-    store = obs.select(spec.KEY, spec.TS, spec.VALUE, F.lit("store").alias("source"))
-    both = by_station(hist.unionByName(store)).dropDuplicates([spec.KEY, spec.TS, "source"])
-    is_hist = F.col("source") == "history"
-    end = F.max(F.when(is_hist, F.col(spec.TS))).over(Window.partitionBy(spec.KEY))
-    return (
-        both.withColumn("_history_end", end)
-        .where(is_hist | F.col("_history_end").isNull() | (F.col(spec.TS) > F.col("_history_end")))
+    store = distinct_rows(obs).withColumn("source", F.lit("store"))
+    end = F.col("_history_end")
+    newer = (
+        store.join(history_end(history_buckets), spec.KEY, "left")
+        .where(end.isNull() | (F.col(spec.TS) > end))
         .drop("_history_end")
     )
+    return hist.unionByName(newer)
 
 
 def rows_after_history(obs: DataFrame, history_buckets: DataFrame) -> DataFrame:
@@ -129,9 +192,9 @@ def chronological_split(
     are in neither part.  Adds a ``split`` column and keeps every other one.
     """
     ts = F.col(spec.TS)
-    test_start = F.min(F.when(ts >= F.lit(test_cutoff), ts)).over(Window.partitionBy(spec.KEY))
+    test_start = rows.where(ts >= F.lit(test_cutoff)).groupBy(spec.KEY).agg(F.min(spec.TS).alias("_test_start"))
     return (
-        rows.withColumn("_test_start", test_start)
+        rows.join(test_start, spec.KEY, "left")
         .withColumn(
             "split",
             F.when(ts <= F.lit(train_cutoff), F.lit("train")).when(

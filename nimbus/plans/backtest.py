@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from nimbus import spec
 from nimbus.functions import errors as E
 from nimbus.operators.forecast import forecast_from_state
-from nimbus.operators.series import station_window
+from nimbus.operators.series import block_window, over_blocks
 
 
 def origin_states(series: DataFrame, start: dt.datetime, rows: int = spec.ROLL_ROWS) -> DataFrame:
     """One state per origin row at or after ``start``: its 8 newest values, oldest first."""
-    w = station_window()
+    w = block_window()
     vals = F.array(*[F.lag(spec.VALUE, k).over(w) for k in range(rows - 1, 0, -1)], F.col(spec.VALUE))
+    enough = F.count(F.lit(1)).over(w.rowsBetween(-(rows - 1), 0)) == F.lit(rows)
     return (
-        series.repartition(spec.KEY)
-        .select(spec.KEY, spec.TS, vals.alias("vals"), F.row_number().over(w).alias("_seq"))
-        .where((F.col("_seq") >= rows) & (F.col(spec.TS) >= F.lit(start)))
+        over_blocks(series.select(spec.KEY, spec.TS, spec.VALUE), {"vals": vals, "_enough": enough}, rows)
+        .where(F.col("_enough") & (F.col(spec.TS) >= F.lit(start)))
         .select(spec.KEY, F.col(spec.TS).alias("origin_ts"), F.col(spec.TS).alias("last_ts"), "vals")
     )
 

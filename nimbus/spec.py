@@ -18,6 +18,11 @@ LAGS = (1, 2, 3, 8)
 ROLL_ROWS = 8
 HORIZON = 24
 RECENT_ROWS = 15
+# Furthest any window feature looks back, in rows.
+LOOKBACK_ROWS = max(max(LAGS), ROLL_ROWS)
+# Station series are windowed in blocks of this calendar unit, so one long
+# or dense station spreads over many tasks instead of one.
+BLOCK_UNIT = "month"
 
 # Feature columns in the order the model consumes them.
 FEATURES = (

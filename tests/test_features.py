@@ -99,3 +99,38 @@ def test_resample_mean_buckets(spark):
     ]
     out = {r.ts.hour: (r.value, r.n) for r in resample_mean(spark.createDataFrame(rows, OBS_SCHEMA)).collect()}
     assert out == {0: (2.0, 2), 3: (7.0, 1), 9: (9.0, 1)}
+
+
+def _sparse_months():
+    """A station with one row in some months, a dense month, empty months and NULLs, plus a short station."""
+    rows = []
+    for month in (1, 2, 4, 5, 6, 7, 8, 9, 11):
+        rows.append(("S1", dt.datetime(2024, month, 15, 3), float(month)))
+    rows += grid(dt.datetime(2024, 12, 31, 12), [1.0, None, 3.0, 4.0, 5.0, 6.0, None, 8.0, 9.0, 10.0, 11.0])
+    rows += [("S2", dt.datetime(2024, 3, 1), 2.0), ("S2", dt.datetime(2024, 5, 1), None)]
+    return rows
+
+
+def test_blocked_windows_equal_whole_station_windows(spark):
+    from nimbus.operators.series import over_blocks, station_window
+
+    series = spark.createDataFrame(_sparse_months(), OBS_SCHEMA)
+    whole = series.select("*", *[c.alias(n) for n, c in feat.feature_columns(window=station_window()).items()])
+    blocked = over_blocks(series, feat.feature_columns())
+    key = ["station_id", "ts"]
+    a = whole.toPandas().sort_values(key).reset_index(drop=True)
+    b = blocked.toPandas()[list(a.columns)].sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b) == len(_sparse_months())
+    for col in spec.FEATURES:
+        assert ((a[col] - b[col]).abs().fillna(0) < 1e-12).all() and (a[col].isna() == b[col].isna()).all(), col
+    # The 8-row lag of 2025-01-01 03:00 reaches back over single-row months to August.
+    jan = b[(b.station_id == "S1") & (b.ts == dt.datetime(2025, 1, 1, 3))].iloc[0]
+    assert jan.lag_3 == 3.0 and jan.lag_8 == 8.0
+
+
+def test_chronological_order_numbers_across_months(spark):
+    from nimbus.operators.series import chronological_order
+
+    rows = _sparse_months() + _sparse_months()[:3]  # repeated copies count once
+    got = chronological_order(spark.createDataFrame(rows, OBS_SCHEMA)).where("station_id = 'S1'").orderBy("ts").collect()
+    assert [r.seq for r in got] == list(range(1, 21))
