@@ -1,9 +1,10 @@
 """Where jobs write the tables, models and checkpoints they produce.
 
 On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
-jobs read it from the session.  Only when the setting is absent (a local
-session) is a fresh folder created and registered, so checkpoints and
-written tables still go somewhere every task can reach.
+jobs read it from the session.  Only a local session without the setting
+gets a fresh local folder (its tasks all share one machine); a cluster
+session without it is an error, since a machine-local folder would not
+be reachable by every executor.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="nimbus-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
