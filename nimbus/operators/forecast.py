@@ -99,7 +99,7 @@ def _feature_exprs(step: int, step_hours: int) -> dict[str, Column]:
     """The 11 features of ``step`` as expressions over the value array."""
     vals = F.col("vals")
     target = hours_after(F.col("last_ts"), step_hours * step)
-    m = _moments(vals)
+    m = F.col("_m")
     return {
         **cycles(target),
         "lag_1": F.element_at(vals, -1),
@@ -112,9 +112,14 @@ def _feature_exprs(step: int, step_hours: int) -> dict[str, Column]:
     }
 
 
+def _with_moments(df: DataFrame) -> DataFrame:
+    """Add the moments of the value array as one struct column ``_m``, read by the features."""
+    return df.withColumn("_m", _moments(F.col("vals")))
+
+
 def _step_features(df: DataFrame, step: int, step_hours: int) -> DataFrame:
-    """Add the 11 feature columns for ``step`` from the value array, in one projection."""
-    return df.withColumns(_feature_exprs(step, step_hours))
+    """Add the 11 feature columns for ``step`` from the value array and its moments."""
+    return _with_moments(df).withColumns(_feature_exprs(step, step_hours))
 
 
 def forecast_from_state(
@@ -133,6 +138,7 @@ def forecast_from_state(
     for step in range(1, horizon + 1):
         if isinstance(model, ExpressionModel):
             # One projection per step: the model's expression over the feature expressions.
+            df = _with_moments(df)
             p = model.fn(_feature_exprs(step, step_hours)).cast("double")
         else:
             df = model.transform(_step_features(df, step, step_hours))
