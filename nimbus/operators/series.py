@@ -117,8 +117,14 @@ def chronological_order(obs: DataFrame, unit: str = spec.BLOCK_UNIT) -> DataFram
 
 
 def history_end(history_buckets: DataFrame) -> DataFrame:
-    """Each station's last history bucket."""
-    return history_buckets.groupBy(spec.KEY).agg(F.max(spec.TS).alias("_history_end"))
+    """Each station's last history bucket holding a value.
+
+    Resampled buckets always hold one.  Reading the value also keeps this
+    branch's plan equal to that of the bucket rows themselves, so both share
+    one scan and shuffle of the history instead of parsing it twice.
+    """
+    last = F.max(F.when(F.col(spec.VALUE).isNotNull(), F.col(spec.TS)))
+    return history_buckets.groupBy(spec.KEY).agg(last.alias("_history_end"))
 
 
 def extend_history(history_buckets: DataFrame, obs: DataFrame) -> DataFrame:
@@ -132,11 +138,14 @@ def extend_history(history_buckets: DataFrame, obs: DataFrame) -> DataFrame:
     joined back by station (one row per station, broadcast by adaptive
     execution when its measured size allows).
     """
-    hist = history_buckets.select(spec.KEY, spec.TS, spec.VALUE, F.lit("history").alias("source"))
+    # Buckets belong to a station; the same filter the station join infers
+    # keeps this branch's scan identical to the history end's, so it is shared.
+    buckets = history_buckets.where(F.col(spec.KEY).isNotNull())
+    hist = buckets.select(spec.KEY, spec.TS, spec.VALUE, F.lit("history").alias("source"))
     store = distinct_rows(obs).withColumn("source", F.lit("store"))
     end = F.col("_history_end")
     newer = (
-        store.join(history_end(history_buckets), spec.KEY, "left")
+        store.join(history_end(buckets), spec.KEY, "left")
         .where(end.isNull() | (F.col(spec.TS) > end))
         .drop("_history_end")
     )
