@@ -80,12 +80,7 @@ def _measure(texts: pa.Array) -> pa.Array:
 
 def measured(text: Column) -> Column:
     """A struct of the counts of ``COUNTS`` over the whole text; all zero for null."""
-
-    @F.arrow_udf(COUNTS_TYPE)
-    def measure(texts: pa.Array) -> pa.Array:
-        return _measure(texts)
-
-    return measure(text)
+    return F.arrow_udf(_measure, COUNTS_TYPE)(text)
 
 
 def base_failed(m: str) -> Column:

@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.llm import quality
+from nimbus.llm import exact_dedup, near_dedup, quality
 from nimbus.llm.tables import read
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality.quality_verdicts(read(spark, base_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of equal texts of every document."""
+    return exact_dedup.exact_duplicates(read(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of similar texts of every document."""
+    return near_dedup.near_duplicates(read(spark, base_dir, "documents"))

@@ -58,3 +58,16 @@ def with_mask(rows: DataFrame, key: Column, masks: DataFrame, slots: int, name:
     )
     found = F.coalesce(F.get(F.col("_masks"), F.pmod("_slot", F.lit(SLOTS_PER_CHUNK)).cast("int")), F.lit(0))
     return looked_up.select(*[rows[c] for c in kept], found.alias(name))
+
+
+def without(docs: DataFrame, ids: DataFrame, expected: int) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``ids`` (one column).
+
+    Only rows whose slot holds such an id are shuffled for the exact test; the
+    texts of all others stay where they are.  A null doc_id is never removed.
+    """
+    ids = ids.toDF("_id")
+    masks, slots = slot_masks(ids.select(F.xxhash64("_id").alias("k"), F.lit(1).alias("m")), "k", "m", expected)
+    rows = with_mask(docs.select(F.col("doc_id").alias("_of"), F.struct(*docs.columns).alias("_row")), F.xxhash64("_of"), masks, slots, "_maybe")
+    tested = rows.where("_maybe != 0").join(ids, F.col("_of") == F.col("_id"), "left_anti")
+    return rows.where("_maybe = 0").unionByName(tested).select("_row.*")
