@@ -18,6 +18,9 @@ SIMILAR = 75
 #: Texts at the limit of 0.75 share none of 32 bands of 4 values in 5 of a million cases.
 BANDS, ROWS = 32, 4
 NEIGHBOURS = 8
+SMALL = 10
+#: Of a signature's 128 lowest bits, two texts at the limit differ in 16 on average, and in more than this in one of ten million cases.
+MOST_BITS = 38
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -67,13 +70,13 @@ def _key(found: np.ndarray) -> bytes | None:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
 
 
-SIGNATURE = "struct<n:bigint,key:binary,bands:array<bigint>>"
+SIGNATURE = "struct<n:bigint,key:binary,bands:array<bigint>,bits:array<bigint>>"
 SHINGLE_SET = "struct<key:binary,shingles:array<bigint>>"
 
 
 def signature(texts: pa.Array) -> pa.Array:
-    """Size and digest of each text's shingle set, and its band keys."""
-    sizes, keys, bands = [], [], []
+    """Size and digest of each text's shingle set, its band keys, and the lowest bit of each signature value."""
+    sizes, keys, bands, bits = [], [], [], []
     for _, sets in _sets(texts):
         sizes += [len(s) for s in sets]
         keys += [_key(s) for s in sets]
@@ -83,9 +86,15 @@ def signature(texts: pa.Array) -> pa.Array:
         for row in range(ROWS):
             folded = mix(folded * _STEP + signed[:, :, row])
         bands.append(folded.view(np.int64).ravel())
-    values = pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64))
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS), values)
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["n", "key", "bands"])
+        lowest = (signed.reshape(len(sets), -1) & np.uint64(1)).astype(np.uint8)
+        bits.append(np.packbits(lowest, axis=1).view(np.int64).ravel())
+
+    def lists(rows: list[np.ndarray], width: int) -> pa.Array:
+        values = pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * width), values)
+
+    columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists(bands, BANDS), lists(bits, BANDS * ROWS // 64)]
+    return pa.StructArray.from_arrays(columns, ["n", "key", "bands", "bits"])
 
 
 def shingle_set(texts: pa.Array) -> pa.Array:
@@ -96,6 +105,13 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array([_key(s) for s in sets], pa.binary()), pa.ListArray.from_arrays(pa.array(bounds), values)], ["key", "shingles"])
 
 
+def _likely(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b, ...) without those whose signatures are far too different."""
+    sides = [classes.select(F.col("node").alias(x), F.col("bits").alias(f"bits_{x}")) for x in ("a", "b")]
+    differ = sum((F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(BANDS * ROWS // 64)), F.lit(0))
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(differ <= MOST_BITS).select(*pairs.columns)
+
+
 def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough.
 
@@ -114,25 +130,40 @@ def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFra
     return stored(counted.where(100 * F.col("n") >= SIMILAR * (F.col("total") - F.col("n"))).select("a", "b"), "links")
 
 
+def _met(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs (a < b) of nodes under one key: all in a small group, else each with the smallest.
+
+    ``members`` holds (key, node), ``sizes`` (key, least, size) of keys with several nodes.
+    """
+    placed = members.join(sizes, "key")
+    star = placed.where(f"size > {SMALL} AND least != node").select(F.col("least").alias("a"), F.col("node").alias("b"))
+    groups = placed.where(f"size <= {SMALL}").groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("of"))
+    later = F.explode(F.expr("flatten(transform(of, (a, i) -> transform(slice(of, i + 2, size(of)), b -> struct(a, b))))"))
+    return star.union(groups.select(later.alias("p")).select("p.a", "p.b"))
+
+
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("size")).where("size > 1")
+
+
 def _finer(classes: DataFrame, buckets: DataFrame, bands: DataFrame, of: DataFrame) -> DataFrame:
-    """Further candidates from buckets of three or more classes that are not yet one component.
+    """Further candidates from large buckets that are not yet one component.
 
-    A bucket's centre may be unlike two members that are alike.  Those also
-    agree in other bands, so the members meet again under keys of two bands,
-    where each component sends one class.
+    The smallest class of a bucket may be unlike two members that are alike.
+    Those also agree in other bands, so the members meet again under keys of
+    two bands, where each component sends one class.
     """
-    placed = bands.join(buckets.where("size > 2"), "band").join(of, "node", "left").select("band", F.coalesce("component", "node").alias("component"))
-    unsettled = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
+    placed = bands.join(buckets.where(f"size > {SMALL}"), "key").join(of, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
+    unsettled = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
     ring = F.concat("bands", F.slice("bands", 1, NEIGHBOURS))
-    own = classes.select("node", F.posexplode("bands").alias("i", "band"), ring.alias("ring")).select(
-        "node", "band", F.slice("ring", F.col("i") + 2, F.lit(NEIGHBOURS)).alias("others")
+    own = classes.select("node", F.posexplode("bands").alias("i", "key"), ring.alias("ring")).select(
+        "node", "key", F.slice("ring", F.col("i") + 2, F.lit(NEIGHBOURS)).alias("others")
     )
-    keys = own.join(unsettled, "band").join(of, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), "band", F.explode("others").alias("other")
+    keys = own.join(unsettled, "key").join(of, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), "key", F.explode("others").alias("other")
     )
-    met = stored(keys.groupBy(F.xxhash64("band", "other").alias("key"), "component").agg(F.min("node").alias("node")), "finer-keys")
-    centre = met.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1")
-    return met.join(centre, "key").where("a != node").select("a", F.col("node").alias("b"))
+    met = stored(keys.groupBy(F.xxhash64("key", "other").alias("key"), "component").agg(F.min("node").alias("node")), "finer-keys")
+    return _met(met.select("key", "node"), stored(_sizes(met), "finer-sizes"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -146,23 +177,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id belongs to its text's group.
 
     Texts with equal sets are one class from the start, so copies add no
-    pairs.  In a band's bucket every class is paired with the smallest only.
+    pairs.  In a large bucket every class is paired with the smallest only;
+    buckets that this leaves in several components are searched again.
     """
     docs = docs.select("doc_id", "text")
     signed = stored(docs.select("doc_id", F.arrow_udf(signature, SIGNATURE)("text").alias("s")).select("doc_id", "s.*"), "signatures")
-    same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"))
+    same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     classes = stored(same.withColumn("node", F.monotonically_increasing_id()), "classes")
-    bands = classes.select("node", F.explode("bands").alias("band"))
-    buckets = stored(bands.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1"), "buckets")
-    shared = bands.join(buckets, "band").where("a != node").groupBy("a", F.col("node").alias("b")).agg(F.count("*").alias("shared"))
-    pairs = stored(shared, "candidates")
+    bands = classes.select("node", F.explode("bands").alias("key"))
+    buckets = stored(_sizes(bands), "buckets")
+    shared = _met(bands, buckets).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    pairs = stored(_likely(classes, stored(shared, "met")), "candidates")
     closest = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"), "closest")
     links = _confirmed(docs, classes, closest)
     of = connected_components(links)
     sides = [of.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b")]
     rest = pairs.select("a", "b").union(_finer(classes, buckets, bands, of)).distinct().join(closest, ["a", "b"], "left_anti")
     apart = rest.join(sides[0], "a", "left").join(sides[1], "b", "left").where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    links = links.union(_confirmed(docs, classes, stored(apart.select("a", "b"), "apart")))
+    links = links.union(_confirmed(docs, classes, stored(_likely(classes, apart.select("a", "b")), "apart")))
     of = connected_components(links)
     placed = classes.join(of, "node", "left").select("key", "rep", F.coalesce("component", "node").alias("component"))
     least = stored(placed.groupBy("component").agg(F.min("rep").alias("component_id")), "components")
