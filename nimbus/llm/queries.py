@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.llm import exact_dedup, near_dedup, quality
+from nimbus.llm import bpe, exact_dedup, mixing, near_dedup, pii, quality, secret_scan, toxicity
 from nimbus.llm.tables import read
 
+PSEUDONYM_KEY = "spark.nimbus.pseudonymKey"
+
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
@@ -21,3 +23,28 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of similar texts of every document."""
     return near_dedup.near_duplicates(read(spark, base_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    return mixing.mix_report(read(spark, base_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
+    return bpe.round_trip(read(spark, base_dir, "documents"), bpe.load(spark))
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.secret_report(read(spark, base_dir, "documents"))
+
+
+def pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal data, under the key that the session names."""
+    return pii.pseudonymised(read(spark, base_dir, "documents"), spark.conf.get(PSEUDONYM_KEY, "unset"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels."""
+    return toxicity.toxicity_scores(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
