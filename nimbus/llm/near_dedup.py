@@ -130,12 +130,11 @@ def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFra
     return stored(counted.where(100 * F.col("n") >= SIMILAR * (F.col("total") - F.col("n"))).select("a", "b"), "links")
 
 
-def _met(members: DataFrame, sizes: DataFrame) -> DataFrame:
+def _met(placed: DataFrame) -> DataFrame:
     """Pairs (a < b) of nodes under one key: all in a small group, else each with the smallest.
 
-    ``members`` holds (key, node), ``sizes`` (key, least, size) of keys with several nodes.
+    ``placed`` holds key, node, and the key's smallest node and number of nodes.
     """
-    placed = members.join(sizes, "key")
     star = placed.where(f"size > {SMALL} AND least != node").select(F.col("least").alias("a"), F.col("node").alias("b"))
     groups = placed.where(f"size <= {SMALL}").groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("of"))
     later = F.explode(F.expr("flatten(transform(of, (a, i) -> transform(slice(of, i + 2, size(of)), b -> struct(a, b))))"))
@@ -146,24 +145,21 @@ def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("size")).where("size > 1")
 
 
-def _finer(classes: DataFrame, buckets: DataFrame, bands: DataFrame, of: DataFrame) -> DataFrame:
+def _finer(classes: DataFrame, placed: DataFrame, of: DataFrame) -> DataFrame:
     """Further candidates from large buckets that are not yet one component.
 
     The smallest class of a bucket may be unlike two members that are alike.
     Those also agree in other bands, so the members meet again under keys of
     two bands, where each component sends one class.
     """
-    placed = bands.join(buckets.where(f"size > {SMALL}"), "key").join(of, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
-    unsettled = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    ring = F.concat("bands", F.slice("bands", 1, NEIGHBOURS))
-    own = classes.select("node", F.posexplode("bands").alias("i", "key"), ring.alias("ring")).select(
-        "node", "key", F.slice("ring", F.col("i") + 2, F.lit(NEIGHBOURS)).alias("others")
-    )
-    keys = own.join(unsettled, "key").join(of, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), "key", F.explode("others").alias("other")
-    )
+    crowded = placed.where(f"size > {SMALL}").join(of, "node", "left").select("key", "i", "node", F.coalesce("component", "node").alias("component"))
+    crowded = stored(crowded, "crowded")
+    unsettled = crowded.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
+    ring = classes.select("node", F.concat("bands", F.slice("bands", 1, NEIGHBOURS)).alias("ring"))
+    others = F.explode(F.slice("ring", F.col("i") + 2, F.lit(NEIGHBOURS)))
+    keys = crowded.join(unsettled, "key").join(ring, "node").select("node", "component", "key", others.alias("other"))
     met = stored(keys.groupBy(F.xxhash64("key", "other").alias("key"), "component").agg(F.min("node").alias("node")), "finer-keys")
-    return _met(met.select("key", "node"), stored(_sizes(met), "finer-sizes"))
+    return _met(met.select("key", "node").join(_sizes(met), "key"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -184,15 +180,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = stored(docs.select("doc_id", F.arrow_udf(signature, SIGNATURE)("text").alias("s")).select("doc_id", "s.*"), "signatures")
     same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     classes = stored(same.withColumn("node", F.monotonically_increasing_id()), "classes")
-    bands = classes.select("node", F.explode("bands").alias("key"))
-    buckets = stored(_sizes(bands), "buckets")
-    shared = _met(bands, buckets).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    bands = classes.select("node", F.posexplode("bands").alias("i", "key"))
+    placed = stored(bands.join(stored(_sizes(bands), "buckets"), "key"), "placed")
+    shared = _met(placed).groupBy("a", "b").agg(F.count("*").alias("shared"))
     pairs = stored(_likely(classes, stored(shared, "met")), "candidates")
     closest = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"), "closest")
     links = _confirmed(docs, classes, closest)
     of = connected_components(links)
     sides = [of.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b")]
-    rest = pairs.select("a", "b").union(_finer(classes, buckets, bands, of)).distinct().join(closest, ["a", "b"], "left_anti")
+    rest = pairs.select("a", "b").union(_finer(classes, placed, of)).distinct().join(closest, ["a", "b"], "left_anti")
     apart = rest.join(sides[0], "a", "left").join(sides[1], "b", "left").where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     links = links.union(_confirmed(docs, classes, stored(_likely(classes, apart.select("a", "b")), "apart")))
     of = connected_components(links)
