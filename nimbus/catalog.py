@@ -37,7 +37,7 @@ from nimbus.sources.store import AppendOnlyTable, observation_insert_ignore as _
 from nimbus.sources.tables import read_table, table_path
 from nimbus.streaming.ingest import run_ingest_stream
 from nimbus.streaming.telemetry import run_request_rates_stream, run_telemetry_stream
-from nimbus.workspace import has_data, join, run_dir, shared_dir
+from nimbus.workspace import durable_dir, has_data, join, run_dir
 
 PERIOD_LO = "2025-05-01"
 PERIOD_HI = "2025-06-30"
@@ -341,9 +341,17 @@ def request_rates_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # Training and forecasting.
 
 def model_dir_for(spark: SparkSession, base_dir: str) -> str:
-    """Where the model trained on ``base_dir``'s tables is kept in the shared folder."""
-    digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return join(shared_dir(spark), "models", digest)
+    """Where the model trained on the present rows of ``base_dir``'s tables is kept.
+
+    The folder outlives the session.  Its name follows from the path and from
+    the number and hashes of the rows, so changed tables get a new model.
+    """
+    parts = [base_dir.rstrip("/")]
+    for name in ("history_lines", "observations"):
+        rows = _t(spark, base_dir, name)
+        row = rows.select(F.xxhash64(*rows.columns).cast("decimal(38,0)").alias("h")).agg(F.count("*"), F.sum("h")).first()
+        parts.append(f"{row[0]}:{row[1]}")
+    return join(durable_dir(spark), "models", hashlib.sha1("|".join(parts).encode()).hexdigest()[:16])
 
 
 def _training(spark, base_dir):
@@ -367,18 +375,13 @@ def training_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_record(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The newest run record of the model trained on these tables, training one when none exists."""
-    runs = join(model_dir_for(spark, base_dir), "runs")
-    if not has_data(spark, runs):
-        return _training(spark, base_dir).record
-    records = spark.read.parquet(runs)
-    newest = records.agg(F.max("run_name")).first()[0]
-    return records.where(F.col("run_name") == newest)
+    """Train on these tables and return the record of that run."""
+    return _training(spark, base_dir).record
 
 
 def train_gbt(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fitted ensemble: one row per tree with its weight, node count and depth."""
-    model = _trained_model(spark, base_dir)
+    """Fit the ensemble: one row per tree with its weight, node count and depth."""
+    model = _training(spark, base_dir).model
     return spark.createDataFrame(tree_summary(model), "tree int, weight double, nodes int, depth int")
 
 

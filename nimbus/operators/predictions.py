@@ -107,7 +107,7 @@ def between_texts(ts: Column, lo: str | None, hi: str | None) -> Column:
         cond = cond & (text <= F.lit(hi))
         b = _parse_bound(hi)
         if b:
-            cond = cond & ((ts < F.lit(b[0])) if b[1] else (ts <= F.lit(b[0])))
+            cond = cond & (ts < F.lit(b[0] if b[1] else b[0] + dt.timedelta(seconds=1)))
     return cond
 
 

@@ -164,14 +164,15 @@ def rows_after_history(obs: DataFrame, history_buckets: DataFrame) -> DataFrame:
 def recent_history(obs: DataFrame, n: int = spec.RECENT_ROWS) -> DataFrame:
     """Each station's ``n`` newest distinct rows, rank 1 the newest.
 
-    The rank filter plans as a per-partition group limit before the shuffle,
-    so only ``n`` rows per station and map task travel.
+    Stored copies share a dense rank, so the rank filter applies to the raw
+    rows, as a group limit before the only shuffle, and copies go afterwards.
     """
     w = Window.partitionBy(spec.KEY).orderBy(F.col(spec.TS).desc())
     return (
-        distinct_rows(obs)
-        .withColumn("rank", F.row_number().over(w))
+        obs.select(spec.KEY, spec.TS, spec.VALUE)
+        .withColumn("rank", F.dense_rank().over(w))
         .where(F.col("rank") <= n)
+        .dropDuplicates([spec.KEY, spec.TS])
         .select(spec.KEY, "rank", spec.TS, spec.VALUE)
     )
 

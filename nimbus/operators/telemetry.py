@@ -140,16 +140,27 @@ def latency_quantiles(requests: DataFrame, window_seconds: int = spec.RATE_WINDO
     return agg.select("endpoint", "window_start", *quantile_columns(F.col("bucket_counts"), F.col("latency_count")))
 
 
+def request_windows(requests: DataFrame, window_seconds: int = spec.RATE_WINDOW_SECONDS, slide_seconds: int = spec.RATE_SLIDE_SECONDS) -> DataFrame:
+    """Rates and latency quantiles of each endpoint and sliding window in one pass."""
+    return sliding_window_aggregates(requests, window_seconds, slide_seconds).select(
+        "endpoint",
+        "window_start",
+        (F.col("requests") / F.lit(float(window_seconds))).alias("req_rate"),
+        (F.col("errors") / F.lit(float(window_seconds))).alias("err_rate"),
+        *quantile_columns(F.col("bucket_counts"), F.col("latency_count")),
+    )
+
+
 def latency_percentiles_approx(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p95, p99 per endpoint with rank error at most 1/accuracy.
 
     ``percentile_approx`` keeps a mergeable quantile summary per endpoint, so
     a dominant endpoint is summarised on every map task before the shuffle.
+    An endpoint without any latency has n = 0 and null answers.
     """
     lat = F.col("latency_s")
     return (
         unique_requests(requests)
-        .where(lat.isNotNull())
         .groupBy("endpoint")
         .agg(F.count(lat).alias("n"), F.percentile_approx(lat, [0.5, 0.95, 0.99], accuracy).alias("_q"))
         .select("endpoint", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))

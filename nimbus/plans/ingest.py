@@ -8,6 +8,7 @@ bucket keeps it, and a key already in the store is never replaced.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nimbus import spec
 from nimbus.operators.resample import resample_mean
-from nimbus.sources.responses import ingest_errors, payload_to_rows
+from nimbus.sources.responses import ingest_errors, parsed, payload_to_rows
 from nimbus.sources.store import AppendOnlyTable, new_rows
 
 RESPONSE_KEYS = ("response_id", "station_id", "source", "requested_at")
@@ -49,8 +50,13 @@ def merge_sources(responses: DataFrame, order: str = "applied") -> DataFrame:
 
 
 def ingest_counts(responses: DataFrame) -> DataFrame:
-    """Buckets offered per source and in total (source NULL), ignored ones included."""
-    return offered_buckets(responses).rollup("source").agg(F.count(F.lit(1)).alias("buckets"))
+    """Buckets offered per source and in total (source NULL), ignored ones included.
+
+    A source whose usable responses hold only nulls offers 0.
+    """
+    offers = offered_buckets(responses).select("source", F.lit(1).alias("n"))
+    usable = parsed(responses).where(F.col("reason").isNull()).select("source", F.lit(0).alias("n"))
+    return offers.union(usable).rollup("source").agg(F.sum("n").alias("buckets"))
 
 
 def added_rows(responses: DataFrame, store: DataFrame, order: str = "applied") -> DataFrame:
@@ -76,6 +82,7 @@ def ingest_run(spark: SparkSession, responses: DataFrame, store: AppendOnlyTable
     back keeps it equal to what this run added even though the store now
     holds it.  Unusable responses are written beside it with their reason.
     """
+    run_path = f"{run_path}/{label}-{uuid.uuid4().hex[:12]}"
     added = added_rows(responses, store.read(spark))
     added.write.mode("errorifexists").parquet(f"{run_path}/added")
     ingest_errors(responses).write.mode("errorifexists").parquet(f"{run_path}/errors")

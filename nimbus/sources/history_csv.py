@@ -32,9 +32,12 @@ def _clean(line):
 
 
 def finite_double(text):
-    """``text`` as a double, NULL when empty, malformed, NaN or infinite."""
+    """``text`` as a double, NULL when it is not a finite decimal number.
+
+    The cast alone would also take hexadecimal numbers and type suffixes.
+    """
     v = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return F.when(~text.rlike("[dDfFxX]") & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def csv_history_scan(lines: DataFrame) -> DataFrame:

@@ -142,10 +142,12 @@ def parsed(responses: DataFrame) -> DataFrame:
     p = F.from_json("body", PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     df = responses.withColumn("_p", p)
     times, temps = F.col("_p.hourly.time"), F.col("_p.hourly.temperature_2m")
+    # Valid JSON is one value: text behind it would make a second element, or no list at all.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("timeout"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | times.isNull() | temps.isNull(), F.lit("malformed"))
+        .when(F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | times.isNull() | temps.isNull() | ~F.coalesce(alone, F.lit(False)), F.lit("malformed"))
         .when(F.size(times) != F.size(temps), F.lit("length_mismatch"))
     )
     return df.withColumn("reason", reason)

@@ -10,7 +10,8 @@ check and the append are two steps, not an atomic one.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,20 +19,23 @@ from pyspark.sql import functions as F
 from nimbus import spec
 from nimbus.functions.timefmt import to_text
 from nimbus.sources.tables import SCHEMAS, read_paths
-from nimbus.workspace import has_data, join
+from nimbus.workspace import committed_folders, has_data, join
 
 
 @dataclass
 class AppendOnlyTable:
-    """A table made of a base location and the folders appended to it."""
+    """A table made of base locations and the folders appended under ``appends_dir``.
+
+    Every committed folder there belongs to the table, whichever run, session
+    or stream wrote it.
+    """
 
     name: str
     base: list[str]
     appends_dir: str
-    appended: list[str] = field(default_factory=list)
 
     def paths(self, spark: SparkSession) -> list[str]:
-        return [p for p in [*self.base, *self.appended] if has_data(spark, p)]
+        return [p for p in self.base if has_data(spark, p)] + committed_folders(spark, self.appends_dir)
 
     def read(self, spark: SparkSession) -> DataFrame:
         paths = self.paths(spark)
@@ -41,9 +45,8 @@ class AppendOnlyTable:
 
     def append(self, df: DataFrame, label: str) -> str:
         """Write ``df`` as a new folder of the table and return its location."""
-        path = join(self.appends_dir, f"{label}")
+        path = join(self.appends_dir, f"{label}-{uuid.uuid4().hex[:12]}")
         df.select(*SCHEMAS[self.name].fieldNames()).write.mode("errorifexists").parquet(path)
-        self.appended.append(path)
         return path
 
 

@@ -47,6 +47,8 @@ TEST_CUTOFF = dt.datetime(2024, 12, 31, 23, 0)
 GBT_TREES = 150
 GBT_LEARNING_RATE = 0.05
 GBT_MAX_DEPTH = 10
+# The least variance reduction of a split, in squared degrees.
+GBT_MIN_GAIN = 0.01
 GBT_SEED = 42
 
 # Smallest positive double step, the guard of the percentage error.

@@ -1,112 +1,87 @@
 """Request telemetry as Structured Streaming jobs over the request log.
 
-The log is read as a file stream with an explicit schema.  Re-sent lines
-are dropped by request_id; counters and histograms are stateful
-aggregations written in update mode through the idempotent epoch sink, so a
-stop and restart from the checkpoint neither loses nor recounts rows.
+The log is read as a file stream.  Each micro-batch is landed in a folder of
+its own, partitioned by the hour of the requests; the hours that it touches are
+then recomputed from all landed lines with the batch operators.  Copies of a
+re-sent line are identical, so they meet in one hour and count once.  A line
+counts however late it arrives, a replayed batch rewrites the same folders, and
+no streaming state grows with the log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus import spec
-from nimbus.operators.telemetry import bucket_count_columns, is_error, quantile_columns
+from nimbus.operators import telemetry
 from nimbus.sources.tables import REQUESTS
-from nimbus.streaming.sink import epoch_writer, latest_per_key
+from nimbus.streaming.sink import epoch_path, latest_per_key
 from nimbus.streaming.source import parquet_stream
+from nimbus.workspace import join
 
-DEFAULT_LATENESS = "7 hours"
+TELEMETRY_COLUMNS = ["endpoint", "requests", "errors", "bucket_counts", "latency_sum", "latency_count"]
+RATE_COLUMNS = ["endpoint", "window_start", "req_rate", "err_rate", "p50", "p95", "p99"]
+HOUR = "date_trunc('HOUR', {})"
 
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return parquet_stream(spark, path, REQUESTS, max_files_per_trigger)
 
 
-def deduplicated(stream: DataFrame, within: str | None) -> DataFrame:
-    """Drop re-sent lines by request_id.
+def _run_by_hour(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None,
+                 recompute: Callable[[DataFrame], DataFrame], reach_seconds: int) -> str:
+    """Process everything available; returns the folder of the hourly results.
 
-    With ``within`` the state is bounded: an id is remembered until the
-    watermark, that long behind the newest event time, passes it, and rows
-    older than the watermark are dropped.  Without it every id is
-    remembered, which is exact for any lateness at the cost of state that
-    grows with the log.
+    ``recompute`` turns requests into results with a time column ``hour``.  A
+    result of an hour may use requests up to ``reach_seconds`` after it.
     """
-    if within:
-        return stream.withWatermark("ts", within).dropDuplicatesWithinWatermark(["request_id"])
-    return stream.dropDuplicates(["request_id"])
-
-
-def telemetry_counters(stream: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    landed, results = join(out_dir, "landed"), join(out_dir, "results")
+    hour_of = lambda column: F.expr(HOUR.format(column)).cast("long")
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        lines = batch.withColumn("ts_hour", hour_of("ts"))
+        lines.write.mode("overwrite").partitionBy("ts_hour").parquet(epoch_path(landed, epoch_id))
+        everything = spark.read.option("basePath", landed).parquet(landed).where(F.col("epoch") <= epoch_id)
+        own = everything.where(F.col("epoch") == epoch_id)
+        earliest = hour_of(f"ts - make_dt_interval(0, 0, 0, {reach_seconds})")
+        touched = own.select(F.explode(F.array(F.col("ts_hour").cast("long"), earliest)).alias("hour")).distinct()
+        read = touched.select(F.explode(F.array("hour", F.col("hour") + 3600)).alias("ts_hour")).distinct()
+        requests = everything.join(read, "ts_hour", "left_semi").drop("ts_hour", "epoch")
+        renewed = recompute(requests).withColumn("hour", hour_of("hour")).join(touched, "hour", "left_semi")
+        renewed.write.mode("overwrite").parquet(epoch_path(results, epoch_id))
+
+    request_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process).option(
+        "checkpointLocation", checkpoint
+    ).trigger(availableNow=True).start().awaitTermination()
+    return results
+
+
+def hourly_counters(requests: DataFrame) -> DataFrame:
+    """Per endpoint and hour: requests, errors and the latency histogram."""
     lat = F.col("latency_s")
-    return deduplicated(stream, dedupe_within).groupBy("endpoint").agg(
+    return telemetry.unique_requests(requests, F.expr(HOUR.format("ts")).alias("hour")).groupBy("endpoint", "hour").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count_if(is_error()).alias("errors"),
-        F.array(*bucket_count_columns(lat)).alias("bucket_counts"),
+        F.count_if(telemetry.is_error()).alias("errors"),
+        F.array(*telemetry.bucket_count_columns(lat)).alias("bucket_counts"),
         F.coalesce(F.sum(lat), F.lit(0.0)).alias("latency_sum"),
         F.count(lat).alias("latency_count"),
     )
 
 
-TELEMETRY_COLUMNS = ["endpoint", "requests", "errors", "bucket_counts", "latency_sum", "latency_count"]
-
-
-def run_telemetry_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
+def run_telemetry_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available, then return each endpoint's current counters."""
-    q = (
-        telemetry_counters(request_stream(spark, source, max_files_per_trigger), dedupe_within)
-        .writeStream.outputMode("update")
-        .foreachBatch(epoch_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return latest_per_key(spark, out_dir, ["endpoint"], TELEMETRY_COLUMNS)
-
-
-def request_rates(stream: DataFrame, lateness: str = DEFAULT_LATENESS,
-                  window_seconds: int = spec.RATE_WINDOW_SECONDS, slide_seconds: int = spec.RATE_SLIDE_SECONDS) -> DataFrame:
-    """Per endpoint and sliding window: request and error rates and latency quantiles.
-
-    The watermark bounds both the deduplication state and the window state;
-    ``lateness`` must cover how late log lines arrive.
-    """
-    lat = F.col("latency_s")
-    agg = (
-        stream.withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy("endpoint", F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(is_error()).alias("errors"),
-            F.count(lat).alias("latency_count"),
-            F.array(*bucket_count_columns(lat)).alias("bucket_counts"),
-        )
-    )
-    return agg.select(
-        "endpoint",
-        F.col("w.start").alias("window_start"),
-        (F.col("requests") / F.lit(float(window_seconds))).alias("req_rate"),
-        (F.col("errors") / F.lit(float(window_seconds))).alias("err_rate"),
-        *quantile_columns(F.col("bucket_counts"), F.col("latency_count")),
-    )
-
-
-RATE_COLUMNS = ["endpoint", "window_start", "req_rate", "err_rate", "p50", "p95", "p99"]
-
-
-def run_request_rates_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    q = (
-        request_rates(request_stream(spark, source, max_files_per_trigger), lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(epoch_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return latest_per_key(spark, out_dir, ["endpoint", "window_start"], RATE_COLUMNS)
+    results = _run_by_hour(spark, source, out_dir, checkpoint, max_files_per_trigger, hourly_counters, 0)
+    hours = latest_per_key(spark, results, ["endpoint", "hour"], ["endpoint", "hour", *TELEMETRY_COLUMNS[1:]])
+    buckets = F.array(*[F.sum(F.get("bucket_counts", F.lit(i))) for i in range(len(spec.LATENCY_BOUNDS))])
+    total = {c: F.sum(c).alias(c) for c in TELEMETRY_COLUMNS[1:]} | {"bucket_counts": buckets.alias("bucket_counts")}
+    return hours.groupBy("endpoint").agg(*total.values()).select(*TELEMETRY_COLUMNS)
+
+
+def run_request_rates_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process everything available, then return the rates and latency quantiles of each sliding window."""
+    recompute = lambda requests: telemetry.request_windows(requests).withColumn("hour", F.col("window_start"))
+    results = _run_by_hour(spark, source, out_dir, checkpoint, max_files_per_trigger, recompute, spec.RATE_WINDOW_SECONDS)
+    return latest_per_key(spark, results, ["endpoint", "window_start"], RATE_COLUMNS)

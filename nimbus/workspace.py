@@ -47,6 +47,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path`` whose Spark write was committed, in name order."""
+    if not exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return [join(path, n) for n in names if exists(spark, join(path, n, "_SUCCESS"))]
+
+
+def durable_dir(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, which later sessions see too."""
+    return shared_dir(spark).rstrip("/").rpartition("/")[0]
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a committed Spark write (a _SUCCESS marker or parts)."""
     if not exists(spark, path):

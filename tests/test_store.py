@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from conftest import OBS_SCHEMA, PRED_SCHEMA
 from nimbus.sources.store import AppendOnlyTable, assign_prediction_ids, next_ids, observation_insert_ignore
@@ -53,4 +52,12 @@ def test_assign_ids_on_empty_log(spark):
     batch = spark.createDataFrame([("S1", 1, T0, 1.0)], "station_id string, step int, target_ts timestamp_ntz, prediction double")
     rows = assign_prediction_ids(batch, 0, 0, T0, "m").collect()
     assert rows[0].prediction_id >= 1 and rows[0].batch_id >= 1
-    assert F is not None
+
+
+def test_appends_outlive_the_object_that_made_them(spark, scratch):
+    rows = spark.createDataFrame([("S1", T0, 1.0)], "station_id string, ts timestamp_ntz, value double")
+    first = AppendOnlyTable("observations", base=[], appends_dir=scratch)
+    first.append(observation_insert_ignore(rows, first.read(spark)), "run")
+    later = AppendOnlyTable("observations", base=[], appends_dir=scratch)
+    later.append(observation_insert_ignore(rows, later.read(spark)), "run")
+    assert later.read(spark).count() == 1

@@ -80,3 +80,20 @@ def test_ingest_stream_restart_is_exactly_once(spark, scratch):
     got = run_ingest_stream(spark, live, [f"{scratch}/store"], f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
     assert sorted((r.station_id, r.ts, r.value, r.response_id) for r in got.collect()) == want
     assert len(want) > 0
+
+
+def test_late_requests_count_after_days_and_a_restart(spark, scratch):
+    t0 = dt.datetime(2025, 6, 1, 0, 0, 10, tzinfo=UTC)
+    rows = []
+    for part, hours in enumerate((72, 30, 0)):  # each file is more than a day older than the one before
+        for i in range(40):
+            t = t0 + dt.timedelta(hours=hours, seconds=i * 3)
+            rows.append((100 * part + i, t, t, "GET", "/predictions", None, 200, 0.1, "m"))
+    df = spark.createDataFrame(rows, REQ_SCHEMA).withColumn("_part", F.floor(F.col("request_id") / 100))
+    files = land_files(df, "_part", 3, f"{scratch}/src")
+    live = expose(files[:2], f"{scratch}/live")
+    run_request_rates_stream(spark, live, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
+    expose(files[2:], live)
+    got = run_request_rates_stream(spark, live, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1).collect()
+    want = tm.request_error_rates(df.drop("_part")).collect()
+    assert {(r.window_start, r.req_rate) for r in got} == {(r.window_start, r.req_rate) for r in want}
