@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Contractions, then runs of letters, digits or other signs with up to one space before, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 LONG = 200
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 _NONE = 1 << 60
 
 
@@ -43,6 +43,8 @@ class Tokenizer:
         self.ids = {raw(token): i for token, i in model["model"]["vocab"].items() if all(c in byte_of for c in token)}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
         self.ranks = {(raw(a), raw(b)): i for i, (a, b) in enumerate(pairs)}
+        # Every merge makes a token of its own, so the merged bytes name the pair; the low bits hold the left part's length.
+        self.rank_of = {a + b: rank << 8 | len(a) for (a, b), rank in self.ranks.items()}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.bytes_of = {i: b for b, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
         self.cache: dict[str, array] = {}
@@ -54,20 +56,17 @@ class Tokenizer:
         """The parts of ``word`` when no merge is left; of equal ranks the leftmost goes first."""
         if len(word) > LONG:
             return self._merged_by_heap(word)
+        rank_of = self.rank_of.get
         bounds = list(range(len(word) + 1))
-
-        def rank(i: int) -> int:
-            if i < 0 or i + 2 >= len(bounds):
-                return _NONE
-            return self.ranks.get((word[bounds[i] : bounds[i + 1]], word[bounds[i + 1] : bounds[i + 2]]), _NONE)
-
-        ranks = [rank(i) for i in range(len(word))]
+        ranks = [rank_of(word[i : i + 2], _NONE) for i in range(len(word) - 1)]
+        ranks.append(_NONE)
         while (low := min(ranks)) != _NONE:
             i = ranks.index(low)
             del bounds[i + 1], ranks[i]
-            ranks[i] = rank(i)
-            if i:
-                ranks[i - 1] = rank(i - 1)
+            for j in (i, i - 1):
+                if 0 <= j < len(bounds) - 2:
+                    rank = rank_of(word[bounds[j] : bounds[j + 2]], _NONE)
+                    ranks[j] = rank if rank & 255 == bounds[j + 1] - bounds[j] else _NONE
         return [word[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _merged_by_heap(self, word: bytes) -> list[bytes]:
@@ -148,7 +147,8 @@ def decoded(tokens: DataFrame, tokenizer) -> DataFrame:
     """``tokens`` with the column ``decoded``: the text of ``token_ids``; empty for null."""
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([tokenizer.value.decode(x.as_py() or []) for x in ids], pa.string())
+        bounds, values = ids.offsets.to_pylist(), ids.values.to_pylist()
+        return pa.array([tokenizer.value.decode(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string())
 
     return tokens.withColumn("decoded", F.arrow_udf(decode, "string").asNondeterministic()("token_ids"))
 
