@@ -51,7 +51,7 @@ def _messages(owners: int):
         values = np.repeat(values, np.minimum(counts, 2))  # twice is enough to show a repeat
         to, at = np.unique(values // np.uint64(width), return_index=True)
         rows = []
-        for owner, first, last in zip(to, at, [*at[1:], len(values)], strict=True):
+        for owner, first, last in zip(to, at, [*at[1:], len(values)][: len(at)], strict=True):
             own = values[first:last] - owner * np.uint64(width)
             k = max(1, int(np.log2(width / len(own))))
             rows.append((int(owner), len(own), k, *golomb_encode(own, k)))
