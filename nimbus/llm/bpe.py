@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Contractions, then runs of letters, digits or other signs with up to one space before, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 LONG = 200
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 _NONE = 1 << 60
 
 
@@ -42,9 +42,8 @@ class Tokenizer:
         raw = lambda token: bytes(byte_of[c] for c in token)
         self.ids = {raw(token): i for token, i in model["model"]["vocab"].items() if all(c in byte_of for c in token)}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
-        self.ranks = {(raw(a), raw(b)): i for i, (a, b) in enumerate(pairs)}
         # Every merge makes a token of its own, so the merged bytes name the pair; the low bits hold the left part's length.
-        self.rank_of = {a + b: rank << 8 | len(a) for (a, b), rank in self.ranks.items()}
+        self.rank_of = {a + b: rank << 8 | len(a) for rank, (a, b) in enumerate((raw(a), raw(b)) for a, b in pairs)}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.bytes_of = {i: b for b, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
         self.cache: dict[str, array] = {}
@@ -75,8 +74,11 @@ class Tokenizer:
         heap = []
 
         def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(parts) and (rank := self.ranks.get((parts[i], parts[after[i]]))) is not None:
-                heapq.heappush(heap, (rank, i, parts[i], parts[after[i]]))
+            if i >= 0 and after[i] < len(parts):
+                left, right = parts[i], parts[after[i]]
+                rank = self.rank_of.get(left + right, _NONE)
+                if rank & 255 == len(left):
+                    heapq.heappush(heap, (rank, i, left, right))
 
         for i in range(len(parts)):
             offer(i)
