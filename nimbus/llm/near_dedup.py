@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.llm.graph import connected_components
@@ -131,18 +131,18 @@ def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFra
 
 
 def _met(placed: DataFrame) -> DataFrame:
-    """Pairs (a < b) of nodes under one key: all in a small group, else each with the smallest.
+    """Pairs (a < b) of nodes under one key: all in a small group, else each with the key's hub.
 
-    ``placed`` holds key, node, and the key's smallest node and number of nodes.
+    ``placed`` holds key, node, and the key's hub and number of nodes.
     """
-    star = placed.where(f"size > {SMALL} AND least != node").select(F.col("least").alias("a"), F.col("node").alias("b"))
+    star = placed.where(f"size > {SMALL} AND hub != node").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
     groups = placed.where(f"size <= {SMALL}").groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("of"))
     later = F.explode(F.expr("flatten(transform(of, (a, i) -> transform(slice(of, i + 2, size(of)), b -> struct(a, b))))"))
     return star.union(groups.select(later.alias("p")).select("p.a", "p.b"))
 
 
-def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("size")).where("size > 1")
+def _sizes(members: DataFrame, hub: Column) -> DataFrame:
+    return members.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("size")).where("size > 1")
 
 
 def _finer(classes: DataFrame, placed: DataFrame, of: DataFrame) -> DataFrame:
@@ -150,16 +150,22 @@ def _finer(classes: DataFrame, placed: DataFrame, of: DataFrame) -> DataFrame:
 
     The smallest class of a bucket may be unlike two members that are alike.
     Those also agree in other bands, so the members meet again under keys of
-    two bands, where each component sends one class.
+    two bands, where each component sends two classes.  These are drawn anew
+    for every key: two similar texts share many keys, so a component does not
+    always answer with the same unlike members.
     """
+    order = F.xxhash64("key", "node")
+    drawn = F.array_distinct(F.array(F.min_by("node", order), F.max_by("node", order)))
     crowded = placed.where(f"size > {SMALL}").join(of, "node", "left").select("key", "i", "node", F.coalesce("component", "node").alias("component"))
     crowded = stored(crowded, "crowded")
     unsettled = crowded.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
     ring = classes.select("node", F.concat("bands", F.slice("bands", 1, NEIGHBOURS)).alias("ring"))
     others = F.explode(F.slice("ring", F.col("i") + 2, F.lit(NEIGHBOURS)))
     keys = crowded.join(unsettled, "key").join(ring, "node").select("node", "component", "key", others.alias("other"))
-    met = stored(keys.groupBy(F.xxhash64("key", "other").alias("key"), "component").agg(F.min("node").alias("node")), "finer-keys")
-    return _met(met.select("key", "node").join(_sizes(met), "key"))
+    keys = keys.select(F.xxhash64("key", "other").alias("key"), "component", "node")
+    met = keys.groupBy("key", "component").agg(drawn.alias("drawn"))
+    met = stored(met.select("key", F.explode("drawn").alias("node")), "finer-keys")
+    return _met(met.join(_sizes(met, F.min_by("node", order)), "key"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     classes = stored(same.withColumn("node", F.monotonically_increasing_id()), "classes")
     bands = classes.select("node", F.posexplode("bands").alias("i", "key"))
-    placed = stored(bands.join(stored(_sizes(bands), "buckets"), "key"), "placed")
+    placed = stored(bands.join(stored(_sizes(bands, F.min("node")), "buckets"), "key"), "placed")
     shared = _met(placed).groupBy("a", "b").agg(F.count("*").alias("shared"))
     pairs = stored(_likely(classes, stored(shared, "met")), "candidates")
     closest = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"), "closest")
