@@ -149,8 +149,9 @@ def decoded(tokens: DataFrame, tokenizer) -> DataFrame:
     """``tokens`` with the column ``decoded``: the text of ``token_ids``; empty for null."""
 
     def decode(ids: pa.Array) -> pa.Array:
-        bounds, values = ids.offsets.to_pylist(), ids.values.to_pylist()
-        return pa.array([tokenizer.value.decode(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string())
+        # Only one text's ids at a time become Python numbers, which take nine times the room.
+        bounds, values = ids.offsets.to_pylist(), ids.values.to_numpy(zero_copy_only=False)
+        return pa.array([tokenizer.value.decode(values[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
 
     return tokens.withColumn("decoded", F.arrow_udf(decode, "string").asNondeterministic()("token_ids"))
 
