@@ -220,12 +220,7 @@ def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     lines, obs = _t(spark, base_dir, "history_lines"), _t(spark, base_dir, "observations")
     extended = td.training_series(lines, obs)
     split = _split(spark, base_dir)
-    return series.series_coverage({
-        "history": extended.where(F.col("source") == "history"),
-        "store": extended.where(F.col("source") == "store"),
-        "train": split.where(F.col("split") == "train"),
-        "test": split.where(F.col("split") == "test"),
-    })
+    return series.series_coverage(extended.withColumnRenamed("source", "part"), split.withColumnRenamed("split", "part"))
 
 
 def persistence_baseline(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -216,11 +216,11 @@ def chronological_split(
     )
 
 
-def series_coverage(parts: dict[str, DataFrame]) -> DataFrame:
-    """Row count and first and last time per station and named part."""
+def series_coverage(*labelled: DataFrame) -> DataFrame:
+    """Row count and first and last time per station and ``part``, a column of every input."""
     union = None
-    for name, df in parts.items():
-        part = df.select(spec.KEY, spec.TS, F.lit(name).alias("part"))
+    for rows in labelled:
+        part = rows.select(spec.KEY, spec.TS, "part")
         union = part if union is None else union.unionByName(part)
     return union.groupBy(spec.KEY, "part").agg(
         F.count(F.lit(1)).alias("n"), F.min(spec.TS).alias("first_ts"), F.max(spec.TS).alias("last_ts")
