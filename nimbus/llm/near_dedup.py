@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,39 +71,55 @@ def _key(found: np.ndarray) -> bytes | None:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
 
 
-SIGNATURE = "struct<n:bigint,key:binary,bands:array<bigint>,bits:array<bigint>>"
-SHINGLE_SET = "struct<key:binary,shingles:array<bigint>>"
+SIGNATURE = "n bigint, key binary, bands array<bigint>, bits array<bigint>"
+SHINGLE_SET = "key binary, shingles array<bigint>"
+PIECE = 1 << 16
 
 
-def signature(texts: pa.Array) -> pa.Array:
-    """Size and digest of each text's shingle set, its band keys, and the lowest bit of each signature value."""
-    sizes, keys, bands, bits = [], [], [], []
-    for _, sets in _sets(texts):
-        sizes += [len(s) for s in sets]
-        keys += [_key(s) for s in sets]
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        signed = superminhash(np.concatenate(sets), owner, len(sets), BANDS * ROWS).reshape(len(sets), BANDS, ROWS)
-        folded = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(sets), 1), np.uint64)
-        for row in range(ROWS):
-            folded = mix(folded * _STEP + signed[:, :, row])
-        bands.append(folded.view(np.int64).ravel())
-        lowest = (signed.reshape(len(sets), -1) & np.uint64(1)).astype(np.uint8)
-        bits.append(np.packbits(lowest, axis=1).view(np.int64).ravel())
+def _signed(sets: list[np.ndarray]) -> np.ndarray:
+    """The signature of each set; elements go in pieces, whose signatures merge by their minima."""
+    elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    best = superminhash(elements[:PIECE], owner[:PIECE], len(sets), BANDS * ROWS)
+    for at in range(PIECE, len(elements), PIECE):
+        np.minimum(best, superminhash(elements[at : at + PIECE], owner[at : at + PIECE], len(sets), BANDS * ROWS), out=best)
+    return best
 
-    def lists(rows: list[np.ndarray], width: int) -> pa.Array:
-        values = pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64))
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * width), values)
 
-    columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists(bands, BANDS), lists(bits, BANDS * ROWS // 64)]
-    return pa.StructArray.from_arrays(columns, ["n", "key", "bands", "bits"])
+def _lists(values: np.ndarray, lengths: list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values.view(np.int64).ravel()))
 
 
-def shingle_set(texts: pa.Array) -> pa.Array:
-    """Digest and members of each text's shingle set."""
-    sets = [s for _, group in _sets(texts) for s in group]
-    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-    values = pa.array((np.concatenate(sets) if sets else np.zeros(0, np.uint64)).view(np.int64))
-    return pa.StructArray.from_arrays([pa.array([_key(s) for s in sets], pa.binary()), pa.ListArray.from_arrays(pa.array(bounds), values)], ["key", "shingles"])
+def _signature(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Size and digest of each shingle set, its band keys, and the lowest bit of each signature value."""
+    signed = _signed(sets)
+    folded = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(sets), 1), np.uint64)
+    for row in range(ROWS):
+        folded = mix(folded * _STEP + signed.reshape(len(sets), BANDS, ROWS)[:, :, row])
+    bits = np.packbits((signed & np.uint64(1)).astype(np.uint8), axis=1)
+    sizes, keys = pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s) for s in sets], pa.binary())
+    return [sizes, keys, _lists(folded, [BANDS] * len(sets)), _lists(bits, [BANDS * ROWS // 64] * len(sets))]
+
+
+def _shingle_set(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Digest and members of each shingle set."""
+    return [pa.array([_key(s) for s in sets], pa.binary()), _lists(np.concatenate(sets), [len(s) for s in sets])]
+
+
+def _of_texts(docs: DataFrame, describe, columns: str) -> DataFrame:
+    """doc_id of every row of ``docs`` (doc_id, text) with what ``describe`` says of its shingle set.
+
+    Results leave the task after each small group of texts, so it never holds
+    the shingles of a whole batch.
+    """
+    names = ["doc_id", *[c.split(" ")[0] for c in columns.split(", ")]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sets in _sets(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sets)), *describe(sets)], names=names)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kind}, {columns}")
 
 
 def _likely(classes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -121,7 +138,7 @@ def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFra
     wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(classes.select("node", "key", "rep"), "node"), "wanted")
     masks, slots = slot_masks(wanted.select(F.xxhash64("rep").alias("k"), F.lit(1).alias("m")), "k", "m", wanted.count())
     rows = with_mask(docs.select("doc_id", "text"), F.xxhash64("doc_id"), masks, slots, "maybe").where("maybe != 0")
-    sets = rows.select("doc_id", F.arrow_udf(shingle_set, SHINGLE_SET)("text").alias("s")).select("doc_id", F.col("s.key").alias("key"), F.col("s.shingles").alias("shingles"))
+    sets = _of_texts(rows, _shingle_set, SHINGLE_SET)
     sets = sets.join(wanted, (sets.key == wanted.key) & sets.doc_id.eqNullSafe(wanted.rep)).select("node", "shingles")
     first = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = first.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -183,7 +200,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets that this leaves in several components are searched again.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.select("doc_id", F.arrow_udf(signature, SIGNATURE)("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    signed = stored(_of_texts(docs, _signature, SIGNATURE), "signatures")
     same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     classes = stored(same.withColumn("node", F.monotonically_increasing_id()), "classes")
     bands = classes.select("node", F.posexplode("bands").alias("i", "key"))

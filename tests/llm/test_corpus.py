@@ -169,3 +169,10 @@ def test_toxic_terms_are_found_when_misspelled(spark):
     frame = spark.createDataFrame([*rows, (1000, None, 0)], "doc_id bigint, text string, toxic int")
     found = toxicity.toxicity_scores(frame, frame.select("doc_id", "toxic")).join(frame, "doc_id").where("held_out").collect()
     assert all(r.predicted == r.toxic for r in found) and len(found) > 50
+
+
+def test_signatures_of_pieces_merge(monkeypatch):
+    sets = [np.arange(1, n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) for n in (400, 1, 900)]
+    whole = near_dedup._signed(sets)
+    monkeypatch.setattr(near_dedup, "PIECE", 256)
+    assert (near_dedup._signed(sets) == whole).all()
