@@ -37,9 +37,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
     tokenizer = bpe.load(spark)
-    coded = bpe.encoded(docs.select("doc_id", "lang", "source", "text"), tokenizer)
+    coded = bpe.recoded(docs.select("doc_id", "lang", "source", "text"), tokenizer)
     whole = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return bpe.decoded(coded, tokenizer).select("doc_id", "lang", "source", "token_ids", whole.alias("restored"))
+    return coded.select("doc_id", "lang", "source", "token_ids", whole.alias("restored"))
 
 
 STAGES = [

@@ -12,16 +12,19 @@ import heapq
 import json
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Contractions, then runs of letters, digits or other signs with up to one space before, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 LONG = 200
+SLICE = 256
 CACHED_WORDS = 400_000
 _NONE = 1 << 60
 
@@ -129,12 +132,27 @@ def load(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(Tokenizer(f.read()))
 
 
-def encoded(docs: DataFrame, tokenizer) -> DataFrame:
-    """``docs`` with the column ``token_ids`` (array<int>) for the whole text; empty for null.
+def _extended(rows: DataFrame, *steps) -> DataFrame:
+    """``rows`` with a column for each step (source, name, type, convert), replacing any of that name.
 
-    A column of that name is replaced; all rows and other columns stay.
+    Results leave the task after every ``SLICE`` rows, so it never holds those of a whole batch.
     """
+    others = rows.drop(*[name for _, name, _, _ in steps])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                columns = dict(zip(part.schema.names, part.columns, strict=True))
+                for source, name, _, convert in steps:
+                    columns[name] = convert(columns[source])
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    added = [T.StructField(name, kind) for _, name, kind, _ in steps]
+    return others.mapInArrow(run, T.StructType([*others.schema.fields, *added]))
+
 
+def _encoding(tokenizer):
     def encode(texts: pa.Array) -> pa.Array:
         values, ends = array("i"), [0]
         for text in texts:
@@ -142,24 +160,39 @@ def encoded(docs: DataFrame, tokenizer) -> DataFrame:
             ends.append(len(values))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32) if values else [], pa.int32()))
 
-    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>").asNondeterministic()("text"))
+    return "text", "token_ids", T.ArrayType(T.IntegerType()), encode
 
 
-def decoded(tokens: DataFrame, tokenizer) -> DataFrame:
-    """``tokens`` with the column ``decoded``: the text of ``token_ids``; empty for null."""
-
+def _decoding(tokenizer):
     def decode(ids: pa.Array) -> pa.Array:
         # Only one text's ids at a time become Python numbers, which take nine times the room.
         bounds, values = ids.offsets.to_pylist(), ids.values.to_numpy(zero_copy_only=False)
         return pa.array([tokenizer.value.decode(values[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
 
-    return tokens.withColumn("decoded", F.arrow_udf(decode, "string").asNondeterministic()("token_ids"))
+    return "token_ids", "decoded", T.StringType(), decode
+
+
+def encoded(docs: DataFrame, tokenizer) -> DataFrame:
+    """``docs`` with the column ``token_ids`` (array<int>) for the whole text; empty for null.
+
+    A column of that name is replaced; all rows and other columns stay.
+    """
+    return _extended(docs, _encoding(tokenizer))
+
+
+def decoded(tokens: DataFrame, tokenizer) -> DataFrame:
+    """``tokens`` with the column ``decoded``: the text of ``token_ids``; empty for null."""
+    return _extended(tokens, _decoding(tokenizer))
+
+
+def recoded(docs: DataFrame, tokenizer) -> DataFrame:
+    """``docs`` with ``token_ids`` as by ``encoded`` and, from these, ``decoded``, in one pass."""
+    return _extended(docs, _encoding(tokenizer), _decoding(tokenizer))
 
 
 def round_trip(docs: DataFrame, tokenizer) -> DataFrame:
     """Token count and digests of ids and decoded text for every row of ``docs`` (doc_id, text)."""
-    tokens = decoded(encoded(docs.select("doc_id", "text"), tokenizer), tokenizer)
-    return tokens.select(
+    return recoded(docs.select("doc_id", "text"), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -118,7 +118,11 @@ def test_tokens_equal_the_library(docs, spark):
     own = bpe.load(spark).value
     for text in ["", "it's  fine<|endoftext|> \n\n x", "aaaa" * 200, "ab" * 500, "naïve 123٣ \x1c\x85"]:
         assert list(own.encode(text)) == known.encode(text, add_special_tokens=False).ids and own.decode(own.encode(text)) == text
-    assert bpe.round_trip(docs, bpe.load(spark)).count() == docs.count()
+    texts = sorted(r.text or "" for r in docs.collect())
+    again = bpe.decoded(bpe.encoded(docs.withColumn("token_ids", F.lit("replaced")), bpe.load(spark)), bpe.load(spark))
+    assert sorted(r.decoded for r in again.collect()) == texts
+    digests = sorted(hashlib.sha256(t.encode()).hexdigest() for t in texts)
+    assert sorted(r.decoded_sha256 for r in bpe.round_trip(docs, bpe.load(spark)).collect()) == digests
 
 
 def test_secrets(spark, empty):
