@@ -32,25 +32,17 @@ def origin_states(series: DataFrame, start: dt.datetime, rows: int = spec.ROLL_R
     )
 
 
-class _LastValue:
-    """Persistence forecast: each step repeats the newest value."""
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("prediction", F.col("lag_1"))
-
-
 def horizon_backtest(series: DataFrame, model, start: dt.datetime = spec.TEST_CUTOFF, horizon: int = spec.HORIZON) -> DataFrame:
     """Error by step of ``model`` and of the persistence forecast over all held-out origins.
 
     Returns ``model, step, n, mae, rmse`` where model is 'model' or 'persistence'.
     """
-    states = origin_states(series, start)
+    # Persistence repeats the origin's own value, so it travels along as a column.
+    states = origin_states(series, start).withColumn("persistence", F.element_at("vals", -1))
     actual = series.where(F.col(spec.VALUE).isNotNull()).select(spec.KEY, F.col(spec.TS).alias("target_ts"), F.col(spec.VALUE).alias("actual"))
-    out = None
-    for name, m in (("model", model), ("persistence", _LastValue())):
-        fc = forecast_from_state(states, m, [spec.KEY, "origin_ts"], horizon).withColumn("model", F.lit(name))
-        out = fc if out is None else out.unionByName(fc)
-    joined = out.where(F.col("prediction").isNotNull()).join(actual, [spec.KEY, "target_ts"], "inner")
+    matched = forecast_from_state(states, model, [spec.KEY, "origin_ts", "persistence"], horizon).join(actual, [spec.KEY, "target_ts"])
+    both = F.array(*[F.struct(F.lit(name).alias("model"), F.col(c).alias("prediction")) for name, c in (("model", "prediction"), ("persistence", "persistence"))])
+    joined = matched.select("step", "actual", F.explode(both).alias("_f")).select("step", "actual", "_f.*").where(F.col("prediction").isNotNull())
     a, p = F.col("actual"), F.col("prediction")
     return joined.groupBy("model", "step").agg(
         F.count(F.lit(1)).alias("n"), F.avg(E.abs_error(a, p)).alias("mae"), F.sqrt(F.avg(E.sq_error(a, p))).alias("rmse")
