@@ -23,8 +23,9 @@ PATTERNS = {
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}",
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}",
 }
+#: Numbers in a row that may hold cards, up to where another kind begins.
+PATTERNS["card"] = rf"[0-9](?:(?:[ -](?!(?:{PATTERNS['date']}|{PATTERNS['ip']}|{PATTERNS['ssn']})(?![A-Za-z0-9_])))?[0-9]){{12,199}}"
 ANY = r"(?<![A-Za-z0-9_])(?:" + "|".join(PATTERNS.values()) + r")(?![A-Za-z0-9_])"
 
 
@@ -76,6 +77,35 @@ def _card(match: Column, key: str) -> Column:
     return _refilled(match, _let(_digits(match), renumbered))
 
 
+def _cards(match: Column, key: str) -> Column:
+    """Struct (n, text): ``match`` with each card in it renumbered, and their number.
+
+    A card is the longest valid run of whole numbers from where it begins, so
+    an expiry date, a check code or any other number may stand beside it.
+    """
+    numbers = F.regexp_extract_all(match, F.lit("[ -]?[0-9]+"), F.lit(0))
+
+    def found_in(parts: Column) -> Column:
+        def run(at: Column, n: Column) -> Column:
+            return F.array_join(F.slice(parts, at, n), "")
+
+        def valid(at: Column, n: Column) -> Column:
+            return _let(_digits(run(at, n)), lambda d: F.length(d).between(13, 19) & F.call_function("luhn_check", d))
+
+        def step(now: Column, at: Column) -> Column:
+            lengths = F.sequence(F.lit(1), F.least(F.lit(19), F.size(parts) - at + 1))
+            longest = F.coalesce(F.array_max(F.filter(lengths, lambda n: valid(at, n))), F.lit(0))
+            taken = lambda n: F.when(n > 0, F.struct((at + n).alias("next"), (now["n"] + 1).alias("n"), F.concat(now["text"], _card(run(at, n), key)).alias("text"))).otherwise(
+                F.struct((at + 1).alias("next"), now["n"].alias("n"), F.concat(now["text"], F.get(parts, at - 1)).alias("text"))
+            )
+            return F.when(at < now["next"], now).otherwise(_let(longest, taken))
+
+        start = F.struct(F.lit(1).alias("next"), F.lit(0).alias("n"), F.lit("").alias("text"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, step, lambda now: F.struct(now["n"].alias("n"), now["text"].alias("text")))
+
+    return _let(numbers, found_in)
+
+
 def _phone(match: Column, key: str) -> Column:
     changed = lambda digits: F.concat(F.substring(digits, 1, 1), _permuted_digits(F.substring(digits, F.lit(2), F.length(digits) - 1), key, "phone"))
     return _refilled(match, _let(_digits(match), changed))
@@ -102,7 +132,7 @@ def _email(match: Column, key: str) -> Column:
 
 
 def pseudonym(match: Column, key: str) -> Column:
-    """Struct (kind, text) for a match of ``ANY``; the kind is null and the text unchanged if it is not valid."""
+    """Struct (kind, text, n) for a match of ``ANY`` with n values; the kind is null and the text unchanged if none is valid."""
     whole = lambda kind: match.rlike("^(?:" + PATTERNS[kind] + ")$")
     octets = F.forall(F.split(match, r"\."), lambda part: part.cast("int") <= 255)
     length = F.length(_digits(match))
@@ -111,12 +141,13 @@ def pseudonym(match: Column, key: str) -> Column:
         ("date", whole("date") & _date(match, key).isNotNull(), _date(match, key)),
         ("ip", whole("ip") & octets, _ip(match, key)),
         ("ssn", whole("ssn") & ~match.rlike("^(?:000|666|9)|-00-|-0000$"), _refilled(match, _let(_digits(match), lambda d: _permuted_digits(d, key, "ssn")))),
-        ("card", whole("card") & F.call_function("luhn_check", _digits(match)), _card(match, key)),
         ("phone", whole("phone") & length.between(8, 15), _phone(match, key)),
     )
-    out = F.struct(F.lit(None).cast("string").alias("kind"), match.alias("text"))
+    one = lambda kind, text, n=F.lit(1): F.struct(kind.cast("string").alias("kind"), text.alias("text"), n.alias("n"))
+    cards = _let(_cards(match, key), lambda c: one(F.when(c["n"] > 0, F.lit("card")), c["text"], c["n"]))
+    out = F.when(whole("card"), cards).otherwise(one(F.lit(None), match))
     for kind, holds, text in reversed(valid):
-        out = F.when(holds, F.struct(F.lit(kind).alias("kind"), text.alias("text"))).otherwise(out)
+        out = F.when(holds, one(F.lit(kind), text)).otherwise(out)
     return out
 
 
@@ -131,6 +162,6 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     held = docs.select("doc_id", "text", F.explode(F.array(found)).alias("f"))
     held = held.select("doc_id", "text", "f", F.explode(F.array(F.transform("f.matches", lambda m: pseudonym(m, key)))).alias("new"))
     parts = F.zip_with("f.between", F.concat(F.transform("new", lambda n: n["text"]), F.array(F.lit(""))), lambda a, b: F.concat(a, b))
-    kinds = F.coalesce(F.transform("new", lambda n: F.coalesce(n["kind"], F.lit(""))), F.array().cast("array<string>"))
+    kinds = F.coalesce(F.flatten(F.transform("new", lambda n: F.array_repeat(F.coalesce(n["kind"], F.lit("")), n["n"]))), F.array().cast("array<string>"))
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in PATTERNS]
     return held.select("doc_id", F.when(F.col("f").isNull(), F.col("text")).otherwise(F.array_join(parts, "")).alias("text"), *counts)

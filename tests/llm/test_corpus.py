@@ -152,6 +152,17 @@ def test_chat_round_trip(spark):
     found = {r.conv_id: r for r in chat.conversation_digests(chat.formatted_turns(turns)).collect()}
     assert found[1].turns_sha256 == hashlib.sha256(f"user\n{odd}\nassistant\n{odd}\n".encode()).hexdigest()
     assert found[1].loss_chars == len(odd) and found[1].loss_sha256 == hashlib.sha256(odd.encode()).hexdigest()
+def test_cards_beside_other_numbers_get_pseudonyms(spark):
+    # All card and social security numbers are made up for the test.
+    card, other = "4111 1111 1111 1111", "5500-0000-0000-0004"
+    texts = [f"{card} 12/27", "4111111111111111 123", f"12 {card}", f"2024 77 {card} 9", f"{card} {other}", f"{card} 123-45-6789", "1234 5678 1234 5678 12"]
+    found = [r for r in pii.pseudonymised(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").orderBy("doc_id").collect()]
+    assert [(r.n_card, r.n_ssn) for r in found] == [(1, 0), (1, 0), (1, 0), (1, 0), (2, 0), (1, 1), (0, 0)]
+    new = found[0].text[:19]
+    assert new != card and [r.text for r in found[:4]] == [f"{new} 12/27", new.replace(" ", "") + " 123", f"12 {new}", f"2024 77 {new} 9"]
+    assert found[4].text.startswith(new) and other not in found[4].text and "6789" not in found[5].text and found[6].text == texts[6]
+
+
     assert found[2].n_turns == 1 and found[2].loss_chars == 0 and chat.conversation_digests(chat.formatted_turns(turns.limit(0))).count() == 0
 
 
