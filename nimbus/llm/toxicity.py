@@ -3,8 +3,10 @@
 Terms that mark toxic texts are learned from labelled documents: whole words,
 and word beginnings where endings vary.  They form a trie.  Levenshtein
 automata for all terms run over it at once: a state is the set of trie nodes
-that a word's letters can reach within the allowed edits.  States are built on
-first use and kept, so most words leave the automaton after a few letters.
+that a word's letters can reach within the allowed edits, where two swapped
+letters are one edit.  States are built on first use and kept, so most words
+leave the automaton after a few letters.  Words of clean texts that only look
+like a misspelled term are learned too, and are no hits.
 Each hit is weighed by its surroundings: terms crowd together in abuse, while a
 term in quotation marks or after a reporting word is likely only mentioned.
 """
@@ -12,6 +14,7 @@ term in quotation marks or after a reporting word is likely only mentioned.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,8 @@ MIN_ODDS = 20.0
 LIMIT = 0.7
 CONTEXT = 6
 REPORTING = frozenset("said says wrote called quote quoted word term schrieb sagte nannte dit écrit dijo escribió".split())
-FEATURES = ("exact", "near", "mentioned", "crowded", "share")
+#: "near" is counted in "plain" too: a misspelled term weighs as much as the term unless the labels say otherwise.
+FEATURES = ("plain", "near", "mentioned", "crowded", "share")
 END = "$"
 _TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+|[\"“”„«»]")
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
@@ -50,28 +54,31 @@ def edits(term: str) -> int:
 class Lexicon:
     """A trie of terms, walked by the Levenshtein automata of all of them together."""
 
-    def __init__(self, found: list[str]):
+    def __init__(self, found: Iterable[str], strict: frozenset[str] = frozenset()):
+        """``strict`` terms allow no edits."""
+        allowed = lambda term: 0 if term in strict else edits(term)
+        self.lookalikes: frozenset[str] = frozenset()  # words that are no misspelled terms
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
         self.reach = [0]  # the most edits that any term below a node allows
         for term in found:
             node = 0
-            self.reach[0] = max(self.reach[0], edits(term))
+            self.reach[0] = max(self.reach[0], allowed(term))
             for letter in term:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.reach.append(0)
                 node = self.children[node][letter]
-                self.reach[node] = max(self.reach[node], edits(term))
-            self.ends[node] = edits(term)
+                self.reach[node] = max(self.reach[node], allowed(term))
+            self.ends[node] = allowed(term)
         self.start = self._closed({0: 0})
         self.steps: dict = {}
         self.words: dict[str, int] = {}
 
-    def _closed(self, state: dict[int, int]) -> frozenset:
+    def _closed(self, state: dict) -> frozenset:
         """Add the nodes reached when letters of a term are missing in the word."""
-        todo = list(state)
+        todo = [node for node in state if not isinstance(node, tuple)]
         while todo:
             node = todo.pop()
             for letter, child in self.children[node].items():
@@ -82,19 +89,30 @@ class Lexicon:
         return frozenset(state.items())
 
     def step(self, state: frozenset, letter: str) -> tuple[frozenset, int]:
-        """The state after ``letter``, and the fewest edits of a term that ends there (99: none)."""
-        after: dict[int, int] = {}
+        """The state after ``letter``, and the fewest edits of a term that ends there (99: none).
 
-        def reach(node: int, used: int) -> None:
-            if used <= self.reach[node] and used < after.get(node, 99):
-                after[node] = used
+        Besides nodes, a state holds pairs (node, letter): the node is reached
+        if this letter follows, as the second of two swapped ones.
+        """
+        after: dict = {}
+
+        def reach(node: int, used: int, then: str = "") -> None:
+            key = (node, then) if then else node
+            if used <= self.reach[node] and used < after.get(key, 99):
+                after[key] = used
 
         for node, used in state:
+            if isinstance(node, tuple):
+                if node[1] == letter:
+                    reach(node[0], used)
+                continue
             for other, child in self.children[node].items():
                 if other == letter:
                     reach(child, used)
                 elif other != END and letter != END:
                     reach(child, used + 1)
+                    if letter in self.children[child]:
+                        reach(self.children[child][letter], used + 1, other)
             if letter != END:
                 reach(node, used + 1)
         ended = min((used for node, used in after.items() if used <= self.ends.get(node, -1)), default=99)
@@ -114,6 +132,8 @@ class Lexicon:
                 found = min(found, ended)
                 if not state or not found:
                     break
+            if 0 < found < 99 and word in self.lookalikes:
+                found = 99
             if len(self.words) > 200_000:
                 self.words.clear()
             self.words[word] = found
@@ -137,24 +157,59 @@ class Lexicon:
             while hits[first][0] < i - 5 * CONTEXT:
                 first += 1
             crowd = max(crowd, n - first)
-        return [*(min(3.0, kinds[k]) for k in FEATURES[:3]), min(3.0, crowd), min(1.0, 20 * len(hits) / len(tokens))]
+        plain = kinds["exact"] + kinds["near"]
+        return [min(3.0, plain), min(3.0, kinds["near"]), min(3.0, kinds["mentioned"]), min(3.0, crowd), min(1.0, 20 * len(hits) / len(tokens))]
 
 
-def _learned_terms(training: DataFrame) -> list[str]:
-    """The terms of toxic documents that clean ones hardly have; at most ``LEXICON``."""
+def _counted(training: DataFrame, found_in) -> DataFrame:
+    """Each string that ``found_in`` finds in a text: its toxic documents ``t``, its clean ones ``c``, and the odds."""
 
     def found(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(terms(t.as_py() or "")) for t in texts], pa.list_(pa.string()))
+        return pa.array([sorted(found_in(t.as_py() or "")) for t in texts], pa.list_(pa.string()))
 
     total = training.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     toxic, clean = total.t or 0, total.n - (total.t or 0)
     counted = training.select("toxic", F.explode(F.arrow_udf(found, "array<string>")("text")).alias("term")).groupBy("term").agg(
-        F.sum("toxic").alias("t"), F.count("*").alias("n")
+        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")
     )
-    odds = (F.col("t") / max(1, toxic)) / ((F.col("n") - F.col("t") + 0.5) / max(1, clean))
-    best = counted.where(F.col("t") >= MIN_DOCS).where(odds >= MIN_ODDS).orderBy(F.desc("t"), F.length("term"), "term").limit(LEXICON)
-    rows = [r.term for r in best.collect()]
-    return [t for t in rows if not any(t[:k] in rows for k in range(min(STEMS), len(t)))]
+    return counted.withColumn("odds", (F.col("t") / max(1, toxic)) / ((F.col("c") + 0.5) / max(1, clean)))
+
+
+def chosen(ranked: list[str]) -> list[str]:
+    """The first ``LEXICON`` of ``ranked`` terms that find words which no shorter beginning finds.
+
+    A whole word that allows edits stays beside its beginning, which allows none.
+    """
+    known = set(ranked)
+    return [t for t in ranked if edits(t) or not any(t[:k] in known for k in range(min(STEMS), len(t)))][:LEXICON]
+
+
+def _learned_terms(training: DataFrame) -> dict[str, int]:
+    """The terms of toxic documents that clean ones hardly have, at most ``LEXICON``, with their number of toxic documents."""
+    best = _counted(training, terms).where(F.col("t") >= MIN_DOCS).where(F.col("odds") >= MIN_ODDS)
+    toxic = {r.term: r.t for r in best.orderBy(F.desc("t"), F.length("term"), "term").collect()}
+    return {term: toxic[term] for term in chosen(list(toxic))}
+
+
+def _lookalikes(training: DataFrame, lexicon: Lexicon) -> dict[str, int]:
+    """Words within the allowed edits of a term that clean texts use as well, with their number of clean documents."""
+    near = lambda text: {w for w in _WORD.findall(text.lower()) if 0 < lexicon.match(w) < 99}
+    return {r.term: r.c for r in _counted(training, near).where("c > 0").where(F.col("odds") < MIN_ODDS).collect()}
+
+
+def unclear(learned: dict[str, int], lookalikes: dict[str, int]) -> frozenset[str]:
+    """The terms whose edits would hit too many clean texts.
+
+    Lookalikes that a single clean document uses tell how many more are still
+    unseen; a term needs at least as many toxic documents.
+    """
+    rare = [word for word, clean in lookalikes.items() if clean == 1]
+
+    def alike(term: str) -> int:
+        alone = Lexicon([term])
+        return sum(alone.match(word) < 99 for word in rare)
+
+    return frozenset(term for term, toxic in learned.items() if edits(term) and alike(term) > toxic)
 
 
 def _fitted(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -181,8 +236,13 @@ def trained(docs: DataFrame, labels: DataFrame) -> tuple[Lexicon, np.ndarray]:
     share = min(1.0, TRAINING_DOCS / max(1, usable.count()))
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     training = stored(docs.select("doc_id", "text").join(sample, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled")
-    lexicon = Lexicon(_learned_terms(training))
+    learned = _learned_terms(training)
+    lookalikes = _lookalikes(training, Lexicon(learned))
+    lexicon = Lexicon(learned, unclear(learned, lookalikes))
+    # A document must not excuse its own words here, or the weights would miss the lookalikes of texts not seen yet.
+    lexicon.lookalikes = frozenset(w for w, clean in lookalikes.items() if clean > 1)
     rows = training.select("toxic", _features(lexicon).alias("f")).collect()
+    lexicon.lookalikes = frozenset(lookalikes)
     if not any(r.toxic for r in rows):
         return lexicon, np.array([0.0] * len(FEATURES) + [-30.0])
     return lexicon, _fitted(np.array([r.f for r in rows]), np.array([r.toxic for r in rows], float))

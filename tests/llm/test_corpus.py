@@ -191,3 +191,19 @@ def test_signatures_of_pieces_merge(monkeypatch):
     whole = near_dedup._signed(sets)
     monkeypatch.setattr(near_dedup, "PIECE", 256)
     assert (near_dedup._signed(sets) == whole).all()
+def test_learned_insults_are_found_when_misspelled(spark):
+    # Made-up insults, spelled right in the labelled texts and wrong in the others; "blaghead" is a harmless word.
+    rows = [(i, " ".join([*words(i, 40), *(["zorgface", "blarghead"] if i % 4 == 0 else ["blaghead"])]), int(i % 4 == 0)) for i in range(400)]
+    wrong = [(1000, "zogrface blraghead"), (1001, "z0rgface bl4rghead"), (1002, "blaghead")]
+    frame = spark.createDataFrame([*rows, *((i, " ".join([*words(i, 40), w]), None) for i, w in wrong)], "doc_id bigint, text string, toxic int")
+    lexicon, _ = toxicity.trained(frame, frame.select("doc_id", "toxic"))
+    assert [lexicon.match(w) for w in ("zorgface", "zorgfaces", "zogrface", "z0rgface", "blraghead", "blaghead")] == [0, 0, 1, 1, 1, 99]
+    found = {r.doc_id: r.predicted for r in toxicity.toxicity_scores(frame, frame.select("doc_id", "toxic")).where("doc_id >= 1000").collect()}
+    assert found == {1000: 1, 1001: 1, 1002: 0}
+
+
+def test_redundant_beginnings_take_no_place_in_the_lexicon(monkeypatch):
+    monkeypatch.setattr(toxicity, "LEXICON", 3)
+    assert toxicity.chosen(["zorg", "zorgf", "zorgfa", "zorgface$", "vile$", "viler$"]) == ["zorg", "zorgface$", "vile$"]
+
+
