@@ -33,6 +33,8 @@ GAMMA = 1.05
 LEAST = 1e-4
 MIN_GROUP = 200
 SPREAD = 4.0
+#: How much wider the upper half of clean documents may spread than the lower half.
+SKEW = 2.0
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = np.zeros(256, bool)
@@ -109,7 +111,9 @@ def limits(sketch: DataFrame) -> DataFrame:
     """One row per (lang, source) with the upper limit of each ratio.
 
     The limit is the median plus ``SPREAD`` times the distance from the median
-    to the upper quartile, and never under the ratio's least limit.  A group of
+    to the upper quartile, and never under the ratio's least limit.  That
+    distance counts up to ``SKEW`` times the one to the lower quartile, which
+    bad documents cannot widen while they are fewer than half.  A group of
     fewer than ``MIN_GROUP`` documents uses the merged sketch of its language.
     """
 
@@ -119,9 +123,10 @@ def limits(sketch: DataFrame) -> DataFrame:
         ranked = merged.withColumn("upto", F.sum("n").over(group.orderBy("bin"))).withColumn("total", F.sum("n").over(group))
         value = F.when(F.col("bin") == 0, 0.0).otherwise(LEAST * F.pow(F.lit(GAMMA), F.col("bin")))
         quantile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), value))
-        spread = ranked.groupBy(*keys, "ratio").agg(quantile(0.5).alias("mid"), quantile(0.75).alias("high"), F.first("total").alias("total"))
+        spread = ranked.groupBy(*keys, "ratio").agg(quantile(0.25).alias("low"), quantile(0.5).alias("mid"), quantile(0.75).alias("high"), F.first("total").alias("total"))
         least = F.create_map(*[F.lit(x) for k, v in RATIOS.items() for x in (k, v[1])])[F.col("ratio")]
-        fence = F.greatest(least, F.col("mid") + SPREAD * (F.col("high") - F.col("mid")))
+        above = F.least(F.col("high") - F.col("mid"), SKEW * (F.col("mid") - F.col("low")))
+        fence = F.greatest(least, F.col("mid") + SPREAD * above)
         return spread.groupBy(*keys).agg(F.max("total").alias("total"), *[F.max(F.when(F.col("ratio") == k, fence)).alias(k) for k in RATIOS])
 
     own, wide = fences(["lang", "source"]), fences(["lang"])

@@ -55,6 +55,13 @@ def test_quality_counts_equal_plain_python(docs, empty):
     assert quality.quality_verdicts(empty).count() == quality.quality_filtered(empty).count() == 0
 
 
+def test_junk_does_not_widen_the_limits_of_its_source(spark):
+    # Three of ten made-up documents have a symbol for every seventh character.
+    rows = [(i, " ".join([*words(i, 40 + i % 9), *(["#" * 35] if i % 10 < 3 else ["#"] * (i % 3))]), "en", "s") for i in range(400)]
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()
+    assert all(r.kept == (r.doc_id % 10 >= 3) for r in found)
+
+
 def test_golomb_codes_round_trip():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 1000).astype(np.uint64))
     values = np.sort(np.concatenate([values, values[:10]]))
