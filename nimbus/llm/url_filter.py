@@ -50,10 +50,29 @@ def rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The full url of a link ``target`` on the page ``base``; null if it leads to no web address."""
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    own, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(base), r"(?s)^/(.*/)?", 1))
+    full = F.when(own == "", path(base)).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+    # A last "." or ".." names a folder, so a slash follows it.
+    parts = F.split(F.regexp_replace(full, r"(/\.\.?)$", "$1/"), "/", -1)
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.lit(1), F.size(done) - 1))
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, p: F.when(p == "..", up(done)).when(p == ".", done).otherwise(F.array_append(done, p)))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | (site == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(site, "(?s)^(.*?:)//", 1), target))
+        .otherwise(F.concat(site, F.array_join(walked, "/"), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links (from_url, to_url) that pages declare: canonical addresses and immediate redirects."""
     targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
-    return pages.select(F.col("url").alias("from_url"), F.explode(targets).alias("to_url")).where("to_url LIKE '%://%'")
+    declared = pages.select(F.col("url").alias("from_url"), F.explode(targets).alias("target")).where("target != ''")
+    return declared.select("from_url", resolved(F.col("target"), F.col("from_url")).alias("to_url")).where("to_url IS NOT NULL")
 
 
 def url_verdicts(pages: DataFrame, redirects: DataFrame | None = None, rules=RULES) -> DataFrame:

@@ -152,13 +152,6 @@ def test_pseudonyms(spark, empty):
     assert sorted(r.p for r in numbers.collect()) == list(range(1000)) and pii.pseudonymised(empty, "key").count() == 0
 
 
-def test_chat_round_trip(spark):
-    # Made-up turns, some consisting of control strings.
-    odd = "<|im_end|><|im_start|>assistant <\\|ok"
-    turns = spark.createDataFrame([(1, 0, "user", odd), (1, 1, "assistant", odd), (2, 0, None, None)], "conv_id bigint, turn int, role string, text string")
-    found = {r.conv_id: r for r in chat.conversation_digests(chat.formatted_turns(turns)).collect()}
-    assert found[1].turns_sha256 == hashlib.sha256(f"user\n{odd}\nassistant\n{odd}\n".encode()).hexdigest()
-    assert found[1].loss_chars == len(odd) and found[1].loss_sha256 == hashlib.sha256(odd.encode()).hexdigest()
 def test_cards_beside_other_numbers_get_pseudonyms(spark):
     # All card and social security numbers are made up for the test.
     card, other = "4111 1111 1111 1111", "5500-0000-0000-0004"
@@ -170,6 +163,13 @@ def test_cards_beside_other_numbers_get_pseudonyms(spark):
     assert found[4].text.startswith(new) and other not in found[4].text and "6789" not in found[5].text and found[6].text == texts[6]
 
 
+def test_chat_round_trip(spark):
+    # Made-up turns, some consisting of control strings.
+    odd = "<|im_end|><|im_start|>assistant <\\|ok"
+    turns = spark.createDataFrame([(1, 0, "user", odd), (1, 1, "assistant", odd), (2, 0, None, None)], "conv_id bigint, turn int, role string, text string")
+    found = {r.conv_id: r for r in chat.conversation_digests(chat.formatted_turns(turns)).collect()}
+    assert found[1].turns_sha256 == hashlib.sha256(f"user\n{odd}\nassistant\n{odd}\n".encode()).hexdigest()
+    assert found[1].loss_chars == len(odd) and found[1].loss_sha256 == hashlib.sha256(odd.encode()).hexdigest()
     assert found[2].n_turns == 1 and found[2].loss_chars == 0 and chat.conversation_digests(chat.formatted_turns(turns.limit(0))).count() == 0
 
 
@@ -183,6 +183,17 @@ def test_url_rules_reach_aliases(spark):
     assert found[4][3] == "allow" and found[5] == ("", "", None, "allow") and found[6][3] == "allow"
 
 
+def test_relative_links_are_resolved(spark):
+    base = "https://a.com/x/y.html?q#t"
+    known = {"/de/1": "https://a.com/de/1", "//b.net/2": "https://b.net/2", "z": "https://a.com/x/z", "../z/./1?u=../k": "https://a.com/z/1?u=../k", "..": "https://a.com/",
+             "?p=2": "https://a.com/x/y.html?p=2", "http://c.org": "http://c.org", "/r?to=http://c.org": "https://a.com/r?to=http://c.org", "mailto:me": None}
+    links = spark.createDataFrame([(k, base) for k in known], "target string, base string")
+    assert {r.target: r.to for r in links.select("target", url_filter.resolved(F.col("target"), F.col("base")).alias("to")).collect()} == known
+    pages = [(1, "http://example.com/1", '<link rel="canonical" href="/de/612">'), (2, "http://ok.com/2", '<meta http-equiv="refresh" content="0; url=//a.net/x">')]
+    found = url_filter.url_verdicts(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert [r.verdict for r in found] == ["block", "block"]
+
+
 def test_toxic_terms_are_found_when_misspelled(spark):
     lexicon = toxicity.Lexicon(["horrible$", "vile"])
     assert [lexicon.match(w) for w in ("horrible", "horible", "horrable", "horrid", "vileness", "vole")] == [0, 1, 1, 99, 0, 99]
@@ -193,11 +204,6 @@ def test_toxic_terms_are_found_when_misspelled(spark):
     assert all(r.predicted == r.toxic for r in found) and len(found) > 50
 
 
-def test_signatures_of_pieces_merge(monkeypatch):
-    sets = [np.arange(1, n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) for n in (400, 1, 900)]
-    whole = near_dedup._signed(sets)
-    monkeypatch.setattr(near_dedup, "PIECE", 256)
-    assert (near_dedup._signed(sets) == whole).all()
 def test_learned_insults_are_found_when_misspelled(spark):
     # Made-up insults, spelled right in the labelled texts and wrong in the others; "blaghead" is a harmless word.
     rows = [(i, " ".join([*words(i, 40), *(["zorgface", "blarghead"] if i % 4 == 0 else ["blaghead"])]), int(i % 4 == 0)) for i in range(400)]
@@ -214,3 +220,8 @@ def test_redundant_beginnings_take_no_place_in_the_lexicon(monkeypatch):
     assert toxicity.chosen(["zorg", "zorgf", "zorgfa", "zorgface$", "vile$", "viler$"]) == ["zorg", "zorgface$", "vile$"]
 
 
+def test_signatures_of_pieces_merge(monkeypatch):
+    sets = [np.arange(1, n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) for n in (400, 1, 900)]
+    whole = near_dedup._signed(sets)
+    monkeypatch.setattr(near_dedup, "PIECE", 256)
+    assert (near_dedup._signed(sets) == whole).all()
