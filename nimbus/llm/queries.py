@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.llm import bpe, exact_dedup, mixing, near_dedup, pii, quality, secret_scan, toxicity
+from nimbus.llm import bpe, exact_dedup, language, mixing, near_dedup, pii, quality, secret_scan, spelling, toxicity, whitening
 from nimbus.llm.tables import read
 
 PSEUDONYM_KEY = "spark.nimbus.pseudonymKey"
@@ -48,3 +48,18 @@ def pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels."""
     return toxicity.toxicity_scores(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding in uncorrelated components of equal variance."""
+    return whitening.whitening_report(read(spark, base_dir, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The more frequent spelling of every word that looks like a variant."""
+    return spelling.spelling_variants(read(spark, base_dir, "documents"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from those that name theirs."""
+    return language.languages(read(spark, base_dir, "documents"))
