@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 LONG = 200
 SLICE = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 _NONE = 1 << 60
 
 
@@ -49,7 +49,7 @@ class Tokenizer:
         self.rank_of = {a + b: rank << 8 | len(a) for rank, (a, b) in enumerate((raw(a), raw(b)) for a, b in pairs)}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.bytes_of = {i: b for b, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
-        self.cache: dict[str, array] = {}
+        self.cache: dict[str, bytes] = {}
 
     def __getstate__(self):
         return self.__dict__ | {"cache": {}}
@@ -107,12 +107,12 @@ class Tokenizer:
             for word in _WORD.findall(piece):
                 found = self.cache.get(word)
                 if found is None:
-                    found = array("i", [self.ids[p] for p in self.merged(word.encode())])
+                    found = array("i", [self.ids[p] for p in self.merged(word.encode())]).tobytes()
                     if len(word) <= LONG:
                         if len(self.cache) >= CACHED_WORDS:
                             self.cache.clear()
                         self.cache[word] = found
-                out.extend(found)
+                out.frombytes(found)
         return out
 
     def decode(self, ids: list[int]) -> str:

@@ -30,6 +30,21 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], batch.schema.field(i).type) for i in (0, 1)], names=["a", "b"])
 
 
+def followed(steps: DataFrame) -> DataFrame:
+    """Where the steps of each node end, from ``steps`` (node, to), which form no circle.
+
+    A node may lead to itself or to one without a step.  Every pass doubles the
+    steps taken, so the longest chain sets the number of passes by its logarithm.
+    """
+    while True:
+        beyond = steps.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        moved = F.coalesce(F.col("next") != F.col("to"), F.lit(False)).alias("moved")
+        further = stored(steps.join(beyond, "to", "left").select("node", F.coalesce("next", "to").alias("to"), moved), "steps")
+        steps = further.select("node", "to")
+        if further.where("moved").isEmpty():
+            return steps
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node that has a link.
 
@@ -40,9 +55,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every task first folds its own links with union-find.  Then each node is
     merged into its smallest neighbour and the links are relabelled, until
     none is left; the merges of all rounds, applied in turn, give the
-    component.  A round at least halves the nodes, and a node with very many
-    links costs no more than its rows: minima are combined before the shuffle,
-    and the relabelling joins read written tables, which Spark can split.
+    component.  From the second round on, merges are followed to their end, so
+    long chains do not take a round for each link.  A node with very many links
+    costs no more than its rows: minima are combined before the shuffle, and the
+    relabelling joins read written tables, which Spark can split.
     """
     a, b = (F.col(c) for c in links.columns)
     kind = links.schema[0].dataType.simpleString()
@@ -52,6 +68,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not left.isEmpty():
         ends = left.select("a", "b").union(left.select(F.col("b"), F.col("a")))
         step = stored(ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("to")), "merges")
+        if merged is not None:
+            step = followed(step)
         merged = step if merged is None else stored(
             merged.join(step.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left").select("node", F.coalesce("next", "to").alias("to")),
             "components",

@@ -18,8 +18,13 @@ WORDS = 5
 SIMILAR = 75
 #: Texts at the limit of 0.75 share none of 32 bands of 4 values in 5 of a million cases.
 BANDS, ROWS = 32, 4
-NEIGHBOURS = 8
 SMALL = 10
+#: In a crowded bucket, a class first meets this many of its closest outsiders, then this many times more in every round.
+CLOSEST = 8
+#: Classes of a crowded bucket that ask and that answer in one task, and how many answer at once.
+ASKING, MEMBERS, TILE = 1024, 1 << 16, 2048
+#: Stands in a pair for likely partners that were left for the next round.
+MORE = -1
 #: Of a signature's 128 lowest bits, two texts at the limit differ in 16 on average, and in more than this in one of ten million cases.
 MOST_BITS = 38
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -162,27 +167,91 @@ def _sizes(members: DataFrame, hub: Column) -> DataFrame:
     return members.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("size")).where("size > 1")
 
 
-def _finer(classes: DataFrame, placed: DataFrame, of: DataFrame) -> DataFrame:
-    """Further candidates from large buckets that are not yet one component.
+def _outsiders(most: int):
+    """For rows in order of ``cell``, those that ask first: the ``most`` likeliest partners of each from other components."""
 
-    The smallest class of a bucket may be unlike two members that are alike.
-    Those also agree in other bands, so the members meet again under keys of
-    two bands, where each component sends two classes.  These are drawn anew
-    for every key: two similar texts share many keys, so a component does not
-    always answer with the same unlike members.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, asking = None, []
+        for batch in batches:
+            node, of, n, low, high, cells, asks = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            cuts = np.flatnonzero((cells[1:] != cells[:-1]) | (asks[1:] != asks[:-1])) + 1
+            low, high = low.view(np.uint64), high.view(np.uint64)
+            pairs = []
+            for rows in np.split(np.arange(len(cells)), cuts) if len(cells) else ():
+                if cells[rows[0]] != cell:
+                    cell, asking = cells[rows[0]], []
+                if asks[rows[0]]:
+                    asking.append([x[rows] for x in (node, of, n, low, high)])
+                    continue
+                if not asking:
+                    continue
+                a, a_of, a_n, a_low, a_high = (np.concatenate(x)[:, None] for x in zip(*asking, strict=True))
+                for at in range(0, len(rows), TILE):
+                    r = rows[at : at + TILE]
+                    differ = np.bitwise_count(a_low ^ low[r]) + np.bitwise_count(a_high ^ high[r])
+                    alike = (a_of != of[r]) & (differ <= MOST_BITS) & (100 * np.minimum(a_n, n[r]) >= SIMILAR * np.maximum(a_n, n[r]))
+                    if alike.sum(axis=1).max() > most:
+                        differ = np.where(alike, differ, 255)
+                        alike &= differ <= np.partition(differ, most - 1, axis=1)[:, most - 1 : most]
+                        pairs.append(np.array([[MORE], [MORE]]))
+                    i, j = np.nonzero(alike)
+                    pairs.append(np.sort([a[i, 0], node[r[j]]], axis=0))
+            found = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.zeros((2, 0), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b"])
+
+    return run
+
+
+def _likeliest(crowded: DataFrame, of: DataFrame, most: int) -> DataFrame:
+    """Pairs (a, b) of classes that share a crowded bucket but not yet a component.
+
+    Every class outside the largest component of a bucket asks for its closest
+    partners there, by the bits of the signatures.  Large buckets are searched
+    by many tasks, each with some of those that ask and some of the members.
     """
-    order = F.xxhash64("key", "node")
-    drawn = F.array_distinct(F.array(F.min_by("node", order), F.max_by("node", order)))
-    crowded = placed.where(f"size > {SMALL}").join(of, "node", "left").select("key", "i", "node", F.coalesce("component", "node").alias("component"))
-    crowded = stored(crowded, "crowded")
-    unsettled = crowded.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    ring = classes.select("node", F.concat("bands", F.slice("bands", 1, NEIGHBOURS)).alias("ring"))
-    others = F.explode(F.slice("ring", F.col("i") + 2, F.lit(NEIGHBOURS)))
-    keys = crowded.join(unsettled, "key").join(ring, "node").select("node", "component", "key", others.alias("other"))
-    keys = keys.select(F.xxhash64("key", "other").alias("key"), "component", "node")
-    met = keys.groupBy("key", "component").agg(drawn.alias("drawn"))
-    met = stored(met.select("key", F.explode("drawn").alias("node")), "finer-keys")
-    return _met(met.join(_sizes(met, F.min_by("node", order)), "key"))
+    rows = crowded.join(of, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("top"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    parts, slices = F.ceil((F.col("all") - F.col("most")) / ASKING), F.ceil(F.col("all") / MEMBERS)
+    open_ = stored(sizes.where("all > most").select("key", "top", parts.cast("int").alias("parts"), slices.cast("int").alias("slices")), "open-buckets")
+    rows = rows.join(open_, "key")
+    part, one = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["node", "component", "n", F.col("bits")[0].alias("low"), F.col("bits")[1].alias("high")]
+    asking = rows.where("component != top").withColumn("part", part).withColumn("slice", every("slices"))
+    members = rows.withColumn("slice", one).withColumn("part", every("parts"))
+    both = [x.select(*columns, F.xxhash64("key", "part", "slice").alias("cell"), F.lit(asks).alias("asks")) for x, asks in ((asking, True), (members, False))]
+    dealt = both[0].union(both[1]).repartition("cell").sortWithinPartitions("cell", F.desc("asks"))
+    return dealt.mapInArrow(_outsiders(most), "a bigint, b bigint").distinct()
+
+
+def _joined(of: DataFrame, links: DataFrame) -> DataFrame:
+    """``of`` (node, component) after more ``links`` (a, b) between nodes."""
+    for side in ("a", "b"):
+        links = links.join(of.select(F.col("node").alias(side), F.col("component").alias("c")), side, "left").withColumn(side, F.coalesce("c", side)).drop("c")
+    merged = stored(connected_components(links.select("a", "b")), "merged")
+    single = merged.select("node", F.col("node").alias("component")).join(of.select("node"), "node", "left_anti")
+    known = of.select("node", "component").union(single)
+    return stored(known.join(merged.toDF("component", "c"), "component", "left").select("node", F.coalesce("c", "component").alias("component")), "settled")
+
+
+def _settled(docs: DataFrame, classes: DataFrame, placed: DataFrame, of: DataFrame, tested: DataFrame) -> DataFrame:
+    """``of`` (node, component) with all links inside crowded buckets added.
+
+    The closest pairs across components are confirmed first, then more, until
+    every pair that could be similar is in one component or was ``tested``.
+    """
+    crowded = placed.where(f"size > {SMALL}").select("key", "node").join(classes.select("node", "n", "bits"), "node")
+    crowded, most = stored(crowded, "crowded"), CLOSEST
+    while True:
+        likeliest = stored(_likeliest(crowded, of, most), "likeliest")
+        new = stored(likeliest.where(F.col("a") != MORE).join(tested, ["a", "b"], "left_anti"), "likeliest")
+        if not new.isEmpty():
+            of = _joined(of, _confirmed(docs, classes, new))
+            tested = stored(tested.union(new), "tested")
+        if likeliest.where(F.col("a") == MORE).isEmpty():
+            return of
+        most *= CLOSEST
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -196,12 +265,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id belongs to its text's group.
 
     Texts with equal sets are one class from the start, so copies add no
-    pairs.  In a large bucket every class is paired with the smallest only;
-    buckets that this leaves in several components are searched again.
+    pairs.  In a large bucket every class first meets the smallest only; where
+    that leaves several components, their closest members meet until all links
+    between them are found.
     """
     docs = docs.select("doc_id", "text")
     signed = stored(_of_texts(docs, _signature, SIGNATURE), "signatures")
-    same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+    same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     classes = stored(same.withColumn("node", F.monotonically_increasing_id()), "classes")
     bands = classes.select("node", F.posexplode("bands").alias("i", "key"))
     placed = stored(bands.join(stored(_sizes(bands, F.min("node")), "buckets"), "key"), "placed")
@@ -211,10 +281,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _confirmed(docs, classes, closest)
     of = connected_components(links)
     sides = [of.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b")]
-    rest = pairs.select("a", "b").union(_finer(classes, placed, of)).distinct().join(closest, ["a", "b"], "left_anti")
+    rest = pairs.select("a", "b").join(closest, ["a", "b"], "left_anti")
     apart = rest.join(sides[0], "a", "left").join(sides[1], "b", "left").where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    links = links.union(_confirmed(docs, classes, stored(_likely(classes, apart.select("a", "b")), "apart")))
-    of = connected_components(links)
+    apart = stored(apart.select("a", "b"), "apart")
+    links = links.union(_confirmed(docs, classes, apart))
+    of = _settled(docs, classes, placed, connected_components(links), closest.union(apart))
     placed = classes.join(of, "node", "left").select("key", "rep", F.coalesce("component", "node").alias("component"))
     least = stored(placed.groupBy("component").agg(F.min("rep").alias("component_id")), "components")
     groups = stored(placed.join(least, "component").select("key", "component_id"), "groups")

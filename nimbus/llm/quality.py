@@ -9,15 +9,20 @@ rejected when a ratio lies far outside the spread of its own group.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nimbus.llm.tables import stored
 from nimbus.llm.words import _SPACE, text_groups, windows, word_hashes
 
 WINDOW = 5
+SLICE = 256
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks")
 COUNTS_TYPE = "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ">"
 
@@ -157,6 +162,24 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _counted_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``_row``, with lang, source and its counts ``m``.
+
+    Rows stream through the tasks in small slices; none wait in memory for their counts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                rows = batch.column("_row").slice(at, SLICE)
+                yield pa.RecordBatch.from_arrays([rows, _measure(pc.struct_field(rows, "text"))], names=["_row", "m"])
+
+    row = F.struct(*[docs[c].cast("string").alias(c) if c == "text" else docs[c] for c in docs.columns]).alias("_row")
+    rows = docs.select(row)
+    counted = rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("m", T.StructType.fromDDL(", ".join(f"{c} bigint" for c in COUNTS)))]))
+    return counted.select("_row", "_row.lang", "_row.source", "m")
+
+
 def quality_filtered(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, with their columns.
 
@@ -164,5 +187,4 @@ def quality_filtered(docs: DataFrame) -> DataFrame:
     apply the limits, whose table has a row per language and source.
     """
     sketch = stored(sketches(docs.select("lang", "source", measured(F.col("text")).alias("m"))), "sketches")
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), "lang", "source", measured(F.col("text")).alias("m"))
-    return judged(rows, limits(sketch)).where("kept").select("_row.*")
+    return judged(_counted_rows(docs), limits(sketch)).where("kept").select("_row.*")

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nimbus.llm.graph import followed
 from nimbus.llm.tables import stored
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
@@ -197,21 +198,6 @@ def near_words(words: DataFrame) -> DataFrame:
     return _placed(words).repartition("key").sortWithinPartitions("longer", "key").mapInArrow(_compared, NEAR)
 
 
-def _roots(forms: DataFrame) -> DataFrame:
-    """The last word that the forms of each word lead to, from ``forms`` (word, form).
-
-    Every round doubles the steps taken.  A form is at least twice as frequent
-    as its word, so the steps are few.
-    """
-    reached = stored(forms.select("word", F.col("form").alias("root")), "roots")
-    while True:
-        beyond = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = stored(reached.join(beyond, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
-        if further.where("moved").isEmpty():
-            return further.select("word", "root")
-        reached = further.select("word", "root")
-
-
 def spelling_variants(docs: DataFrame) -> DataFrame:
     """The spelling that each word of ``docs`` (doc_id, text) is a variant of.
 
@@ -229,5 +215,6 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(wins, F.col("best.form")).alias("form"), F.when(wins, -F.col("best.less")).alias("form_n")
     )
     judged = stored(judged, "forms")
-    roots = _roots(judged.where("form IS NOT NULL"))
+    # A form is at least twice as frequent as its word, so chains are short.
+    roots = followed(judged.where("form IS NOT NULL").select(F.col("word").alias("node"), F.col("form").alias("to"))).toDF("word", "root")
     return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

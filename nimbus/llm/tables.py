@@ -9,6 +9,7 @@ from nimbus import workspace
 
 SLOTS_PER_CHUNK = 1024
 MAX_SLOTS = 1 << 23
+ROW_GROUP = 1 << 24
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -19,11 +20,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation,
-    and the sizes of the written files guide the joins that follow.
+    and the sizes of the written files guide the joins that follow.  Row groups
+    are small, since a task holds a whole one while it writes or reads texts.
     """
     spark = df.sparkSession
     path = workspace.run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
