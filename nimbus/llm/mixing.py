@@ -1,7 +1,7 @@
 """Mixing sources to target weights.
 
 The words of each source, its documents end to end in a fixed pseudorandom
-order, are packed into blocks of equal length.  A source's target is a number
+order, are packed into blocks of one length.  A source's target is a number
 of block slots.  Every slot draws its output shard, so the shards' counts of a
 source are multinomial, and maps its number to a block through a permutation
 of the source's blocks that changes with each pass.  Slots and documents then
@@ -24,8 +24,33 @@ MOST_PASSES = 3
 CHUNK_DOCS = 20_000
 MIN_CHUNKS = 512
 SLOT_RUN = 10_000
-#: Primes over 2**30: multiplying by one permutes the indices of any smaller number of blocks.
-PRIMES = (1073741827, 1181783503, 1299709223, 1428571483, 1610612741, 1755555577, 1879048201, 2038074743)
+#: Sources with fewer blocks than this get shorter ones, so that their share can be met closely.
+LEAST_BLOCKS = 256
+TURNS, WALKS = 4, 40
+
+
+def _block_words() -> Column:
+    """How many words a block of the row's source holds."""
+    return F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.col("source_size") / LEAST_BLOCKS))).cast("bigint")
+
+
+def _permuted(value: Column, n: Column, *keys: Column) -> Column:
+    """A pseudorandom permutation, chosen by ``keys``, of the whole numbers under ``n``.
+
+    The halves of the number are shifted by each other in turn, which permutes
+    the least square that holds ``n``; numbers beyond ``n`` go on until they are
+    back under it.  So few lie beyond that ``WALKS`` steps are enough.
+    """
+    side = F.ceil(F.sqrt(n.cast("double"))).cast("bigint")
+
+    def once(v: Column) -> Column:
+        halves = [F.floor(v / side).cast("bigint"), F.pmod(v, side)]
+        for i in range(TURNS):
+            halves = [halves[1], F.pmod(halves[0] + F.pmod(F.xxhash64(*keys, F.lit(i), halves[1]), side), side)]
+        return halves[0] * side + halves[1]
+
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(WALKS)), once(value), lambda now, _: F.when(now < n, now).otherwise(once(now)))
+    return F.pmod(walk, n)
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -51,7 +76,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 def _slots(sources: DataFrame, seed: int) -> DataFrame:
     """The output slots: (sid, shard, block), each block at most three times."""
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    blocks = F.ceil(F.col("source_size") / _block_words())
     passes = F.floor(F.col("target") / F.col("source_size") + 1e-9)
     rest = F.round((F.col("target") - passes * F.col("source_size")) * blocks / F.col("source_size"))
     plan = sources.where("source_size > 0").select("sid", blocks.alias("blocks"), F.least(passes * blocks + rest, MOST_PASSES * blocks).cast("bigint").alias("slots"))
@@ -60,9 +85,7 @@ def _slots(sources: DataFrame, seed: int) -> DataFrame:
     last = F.least(F.col("first") + SLOT_RUN, F.col("slots")) - 1
     slots = runs.repartition("sid", "first").withColumn("slot", F.explode(F.sequence("first", last)))
     turn = F.floor(F.col("slot") / F.col("blocks"))
-    drawn = F.xxhash64(F.lit(seed), "sid", turn)
-    prime = F.get(F.array(*[F.lit(p).cast("bigint") for p in PRIMES]), F.pmod(drawn, F.lit(len(PRIMES))).cast("int"))
-    block = F.pmod(F.pmod("slot", "blocks") * prime + F.pmod(drawn, "blocks"), F.col("blocks"))
+    block = _permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(seed), F.col("sid"), turn)
     return slots.select("sid", F.pmod(F.xxhash64(F.lit(seed), "sid", "slot"), "shards").alias("shard"), block.alias("block"))
 
 
@@ -91,13 +114,13 @@ def mixed(docs: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     upto = Window.partitionBy("sid").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
     starts = chunk_sizes.select("sid", "chunk", (F.sum("of_chunk").over(upto) - F.col("of_chunk")).alias("start"))
     offset = F.col("start") + F.col("within")
-    spans = rows.where("size > 0").join(starts, ["sid", "chunk"]).select("row", "sid", "size", offset.alias("at"))
-    blocks = F.sequence(F.floor(F.col("at") / BLOCK_WORDS), F.floor((F.col("at") + F.col("size") - 1) / BLOCK_WORDS))
+    spans = rows.where("size > 0").join(starts, ["sid", "chunk"]).select("row", "sid", "size", offset.alias("at"), _block_words().alias("of_block"))
+    blocks = F.sequence(F.floor(F.col("at") / F.col("of_block")), F.floor((F.col("at") + F.col("size") - 1) / F.col("of_block")))
     parts = spans.withColumn("block", F.explode(blocks))
-    first = F.greatest(F.col("block") * BLOCK_WORDS - F.col("at"), F.lit(0))
-    last = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("at"), F.col("size"))
+    first = F.greatest(F.col("block") * F.col("of_block") - F.col("at"), F.lit(0))
+    last = F.least((F.col("block") + 1) * F.col("of_block") - F.col("at"), F.col("size"))
     pieces = parts.select("row", "sid", "block", first.alias("first"), (last - first).alias("words"))
-    return rows, pieces.join(_slots(sources, seed), ["sid", "block"]).select("row", "shard", "first", "words")
+    return rows, pieces.hint("merge").join(_slots(sources, seed), ["sid", "block"]).select("row", "shard", "first", "words")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -110,7 +133,7 @@ def mix_report(docs: DataFrame) -> DataFrame:
     """
     rows, pieces = mixed(docs)
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
-    return rows.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+    return rows.hint("merge").join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ RATIOS = {
 }
 GAMMA = 1.05
 LEAST = 1e-4
-MIN_GROUP = 200
+#: With this many documents, a group's own limits count as much as those of its language.
+HALF_GROUP = 25
 SPREAD = 4.0
 #: How much wider the upper half of clean documents may spread than the lower half.
 SKEW = 2.0
@@ -118,8 +119,9 @@ def limits(sketch: DataFrame) -> DataFrame:
     The limit is the median plus ``SPREAD`` times the distance from the median
     to the upper quartile, and never under the ratio's least limit.  That
     distance counts up to ``SKEW`` times the one to the lower quartile, which
-    bad documents cannot widen while they are fewer than half.  A group of
-    fewer than ``MIN_GROUP`` documents uses the merged sketch of its language.
+    bad documents cannot widen while they are fewer than half.  The limits of a
+    group and those of its whole language are averaged; the more documents the
+    group has, the more its own count.
     """
 
     def fences(keys: list[str]) -> DataFrame:
@@ -135,7 +137,8 @@ def limits(sketch: DataFrame) -> DataFrame:
         return spread.groupBy(*keys).agg(F.max("total").alias("total"), *[F.max(F.when(F.col("ratio") == k, fence)).alias(k) for k in RATIOS])
 
     own, wide = fences(["lang", "source"]), fences(["lang"])
-    pick = [F.when(own.total >= MIN_GROUP, own[k]).otherwise(wide[k]).alias(k) for k in RATIOS]
+    share = own.total / (own.total + HALF_GROUP)
+    pick = [(share * own[k] + (1 - share) * wide[k]).alias(k) for k in RATIOS]
     return own.join(wide, own.lang.eqNullSafe(wide.lang)).select(own.lang.alias("_lang"), own.source.alias("_source"), F.struct(*pick).alias("_limits"))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.llm import bpe, exact_dedup, language, mixing, near_dedup, pii, quality, secret_scan, spelling, toxicity, whitening
+from nimbus.llm import bpe, exact_dedup, language, mixing, near_dedup, pii, quality, secret_scan, spelling, toxicity, url_filter, whitening
 from nimbus.llm.tables import read
 
 PSEUDONYM_KEY = "spark.nimbus.pseudonymKey"
@@ -20,6 +22,11 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read(spark, base_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may be used, by its url and the links that pages declare."""
+    return url_filter.url_verdicts(read(spark, base_dir, "pages"))
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of similar texts of every document."""
     return near_dedup.near_duplicates(read(spark, base_dir, "documents"))
@@ -41,8 +48,13 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document with pseudonyms for personal data, under the key that the session names."""
-    return pii.pseudonymised(read(spark, base_dir, "documents"), spark.conf.get(PSEUDONYM_KEY, "unset"))
+    """Every document with pseudonyms for personal data, under the key that the session names.
+
+    Without one, a new key is drawn and forgotten: pseudonyms are then linked
+    within this result only, and nobody can undo them.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or token_hex(32)
+    return pii.pseudonymised(read(spark, base_dir, "documents"), key)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

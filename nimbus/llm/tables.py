@@ -10,12 +10,18 @@ from nimbus import workspace
 SLOTS_PER_CHUNK = 1024
 MAX_SLOTS = 1 << 23
 ROW_GROUP = 1 << 24
+BATCH_BYTES = 1 << 22
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let tasks of this session pass rows to Python in batches of a few MB, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared folder and read it back.
 

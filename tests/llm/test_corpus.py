@@ -62,6 +62,17 @@ def test_junk_does_not_widen_the_limits_of_its_source(spark):
     assert all(r.kept == (r.doc_id % 10 >= 3) for r in found)
 
 
+def test_verdicts_do_not_jump_with_the_size_of_a_source(spark):
+    # A clean made-up source with many symbols, beside a large one with hardly any.
+    plain = [(i, " ".join(words(i, 40)), "en", "plain") for i in range(1000)]
+    rich = [(2000 + i, " ".join([*words(i, 40), "#" * (20 + i % 5)]), "en", "rich") for i in range(202)]
+    kept = []
+    for n in (198, 202):
+        frame = spark.createDataFrame([*plain, *rich[:n]], "doc_id int, text string, lang string, source string")
+        kept.append(quality.quality_verdicts(frame).where("doc_id >= 2000 AND kept").count() / n)
+    assert kept == [1.0, 1.0]
+
+
 def test_golomb_codes_round_trip():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 1000).astype(np.uint64))
     values = np.sort(np.concatenate([values, values[:10]]))
