@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.llm import bpe, exact_dedup, mixing, near_dedup, quality
-from nimbus.llm.tables import read, stored
+from nimbus.llm.tables import read, small_batches, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents within the quality limits of their language and source."""
+    small_batches(spark)
     return quality.quality_filtered(docs)
 
 
@@ -26,6 +27,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of similar texts."""
+    small_batches(spark)
     return near_dedup.near_deduplicated(docs)
 
 
@@ -36,6 +38,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
+    small_batches(spark)
     tokenizer = bpe.load(spark)
     coded = bpe.recoded(docs.select("doc_id", "lang", "source", "text"), tokenizer)
     whole = F.col("decoded") == F.coalesce("text", F.lit(""))
