@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from nimbus import spec
 from nimbus.operators import accuracy as acc
 from nimbus.operators import features as feat
-from nimbus.operators import gauges, predictions, series, telemetry
+from nimbus.operators import gaps, gauges, intervals, predictions, series, telemetry
 from nimbus.operators.forecast import mean_of_last_two, recursive_forecast as _recursive_forecast
 from nimbus.operators.model import feature_importances, load_model, score_holdout as _score_holdout, tree_summary
 from nimbus.plans import ingest as ingest_plan
@@ -120,6 +120,10 @@ def ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def gap_backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gaps.gap_backfill_plan(_t(spark, base_dir, "observations"), _t(spark, base_dir, "stations"))
+
+
 def observation_insert_ignore(spark: SparkSession, base_dir: str) -> DataFrame:
     """Add history buckets to the store: the rows the insert adds, appended to a run copy of the store."""
     run = run_dir(spark, "insert-ignore")
@@ -269,6 +273,15 @@ def forecast_error_by_step(spark: SparkSession, base_dir: str) -> DataFrame:
     return acc.forecast_error_by_step(_t(spark, base_dir, "predictions"), _t(spark, base_dir, "observations"))
 
 
+def forecast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error bands of the newest forecasts; the observed times include what the landed responses add."""
+    obs, preds = _t(spark, base_dir, "observations"), _t(spark, base_dir, "predictions")
+    added = ingest_plan.added_rows(_t(spark, base_dir, "api_responses"), obs).drop("response_id")
+    run = run_dir(spark, "intervals")
+    intervals.misses(preds, series.observation_scan(obs).select(spec.KEY, spec.TS, spec.VALUE).union(added)).write.parquet(join(run, "misses"))
+    return intervals.forecast_intervals(preds, spark.read.parquet(join(run, "misses")))
+
+
 def serve_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _serve_predictions(spark, _t(spark, base_dir, "predictions"), PREFIX, run_dir(spark, "serve"))
 

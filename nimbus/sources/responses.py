@@ -139,11 +139,11 @@ def parsed(responses: DataFrame) -> DataFrame:
     array), 'length_mismatch' (arrays of different length).  NULL values
     inside the temperature array are fine.
     """
-    p = F.from_json("body", PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    p = F.from_json("body", PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     df = responses.withColumn("_p", p)
     times, temps = F.col("_p.hourly.time"), F.col("_p.hourly.temperature_2m")
-    # Valid JSON is one value: text behind it would make a second element, or no list at all.
-    alone = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1
+    # Parsers stop after the first value. Text behind it would end the list early or the object early, but not both.
+    alone = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}"))).isNotNull()
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("timeout"))
         .when(F.col("http_status") != 200, F.lit("http_error"))

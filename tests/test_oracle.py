@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 
 from nimbus import catalog
-from nimbus.operators import accuracy, features, gauges, predictions, series, telemetry
+from nimbus.operators import accuracy, features, gaps, gauges, intervals, predictions, series, telemetry
 from nimbus.operators.forecast import RECURSIVE_FORECAST_LINEAR_SQL
 from nimbus.plans import ingest, training_data
 from nimbus.sources import history_csv, responses
@@ -51,6 +51,8 @@ CASES = {
     "ingest_errors": (catalog.ingest_errors, responses.INGEST_ERRORS_SQL),
     "merge_sources": (catalog.merge_sources, ingest.MERGE_SOURCES_SQL),
     "ingest_counts": (catalog.ingest_counts, ingest.INGEST_COUNTS_SQL),
+    "gap_backfill_plan": (catalog.gap_backfill_plan, gaps.GAP_BACKFILL_PLAN_SQL),
+    "forecast_intervals": (catalog.forecast_intervals, intervals.FORECAST_INTERVALS_SQL_TEMPLATE.format(ingested=ingest.INGEST_RUN_SQL)),
     "ingest_run": (catalog.ingest_run, ingest.INGEST_RUN_SQL),
     "latest_predictions": (catalog.latest_predictions, predictions.LATEST_PREDICTIONS_NULLSAFE_SQL),
     "date_prefix_filter": (catalog.date_prefix_filter, predictions.date_prefix_filter_sql(catalog.PREFIX)),
