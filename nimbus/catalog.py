@@ -29,6 +29,7 @@ from nimbus.operators.model import feature_importances, load_model, score_holdou
 from nimbus.plans import ingest as ingest_plan
 from nimbus.plans import training_data as td
 from nimbus.plans.backtest import horizon_backtest as _horizon_backtest
+from nimbus.plans.champion import champion_selection as _champion_selection
 from nimbus.plans.forecasting import append_batch, forecast_run as _forecast_run, stand_in_batch
 from nimbus.plans.monitoring import monitoring_run as _monitoring_run, serve_predictions as _serve_predictions
 from nimbus.plans.training import model_paths, training_run as _training_run
@@ -37,7 +38,7 @@ from nimbus.sources.store import AppendOnlyTable, observation_insert_ignore as _
 from nimbus.sources.tables import read_table, table_path
 from nimbus.streaming.ingest import run_ingest_stream
 from nimbus.streaming.telemetry import run_request_rates_stream, run_telemetry_stream
-from nimbus.workspace import durable_dir, has_data, join, run_dir
+from nimbus.workspace import durable_dir, join, run_dir
 
 PERIOD_LO = "2025-05-01"
 PERIOD_HI = "2025-06-30"
@@ -349,17 +350,12 @@ def request_rates_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # Training and forecasting.
 
 def model_dir_for(spark: SparkSession, base_dir: str) -> str:
-    """Where the model trained on the present rows of ``base_dir``'s tables is kept.
+    """Where the models trained on ``base_dir``'s tables and the record of their runs are kept.
 
-    The folder outlives the session.  Its name follows from the path and from
-    the number and hashes of the rows, so changed tables get a new model.
+    The folder outlives the session and the rows: new observations do not call
+    for a new model.
     """
-    parts = [base_dir.rstrip("/")]
-    for name in ("history_lines", "observations"):
-        rows = _t(spark, base_dir, name)
-        row = rows.select(F.xxhash64(*rows.columns).cast("decimal(38,0)").alias("h")).agg(F.count("*"), F.sum("h")).first()
-        parts.append(f"{row[0]}:{row[1]}")
-    return join(durable_dir(spark), "models", hashlib.sha1("|".join(parts).encode()).hexdigest()[:16])
+    return join(durable_dir(spark), "models", hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
 def _training(spark, base_dir):
@@ -370,18 +366,25 @@ def _training(spark, base_dir):
 
 
 def _trained_model(spark, base_dir):
-    """The model trained on these tables, training it first when none was saved yet."""
-    model_dir = model_dir_for(spark, base_dir)
-    main, champion = model_paths(model_dir)
-    if not (has_data(spark, main) or has_data(spark, champion)):
+    """The model in use for these tables; the very first call for them trains it."""
+    paths = model_paths(model_dir_for(spark, base_dir))
+    try:
+        return load_model(spark, *paths)
+    except FileNotFoundError:
         _training(spark, base_dir)
-    return load_model(spark, main, champion)
+        return load_model(spark, *paths)
 
 
 def training_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return _training(spark, base_dir).summary
 
 
+def champion_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the current and a newer model and choose the one to serve; both runs join the run table."""
+    model_dir = model_dir_for(spark, base_dir)
+    return _champion_selection(spark, _t(spark, base_dir, "history_lines"), _t(spark, base_dir, "observations"), model_dir, join(model_dir, "runs"))
+
+
 def run_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on these tables and return the record of that run."""
     return _training(spark, base_dir).record

@@ -47,14 +47,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders directly under ``path`` whose Spark write was committed, in name order."""
+def committed_folders(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """The folders directly under ``path`` that hold ``marker``, the sign of a committed write, in name order."""
     if not exists(spark, path):
         return []
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-    return [join(path, n) for n in names if exists(spark, join(path, n, "_SUCCESS"))]
+    return [join(path, n) for n in names if exists(spark, join(path, n, marker))]
 
 
 def durable_dir(spark: SparkSession) -> str:
@@ -70,5 +70,3 @@ def has_data(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return len(fs.listStatus(hpath)) > 0
-
-
