@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.llm.graph import connected_components
-from nimbus.llm.tables import slot_masks, stored, with_mask, without
+from nimbus.llm.tables import slot_masks, small_batches, stored, with_mask, without
 from nimbus.llm.words import mix, shingles, text_groups, word_hashes
 
 WORDS = 5
@@ -19,12 +19,8 @@ SIMILAR = 75
 #: Texts at the limit of 0.75 share none of 32 bands of 4 values in 5 of a million cases.
 BANDS, ROWS = 32, 4
 SMALL = 10
-#: In a crowded bucket, a class first meets this many of its closest outsiders, then this many times more in every round.
-CLOSEST = 8
-#: Classes of a crowded bucket that ask and that answer in one task, and how many answer at once.
-ASKING, MEMBERS, TILE = 1024, 1 << 16, 2048
-#: Stands in a pair for likely partners that were left for the next round.
-MORE = -1
+#: Classes of a family that ask and that answer in one task.
+ASKING, MEMBERS = 512, 4096
 #: Of a signature's 128 lowest bits, two texts at the limit differ in 16 on average, and in more than this in one of ten million cases.
 MOST_BITS = 38
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -134,17 +130,21 @@ def _likely(classes: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").where(differ <= MOST_BITS).select(*pairs.columns)
 
 
-def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough.
+def _sets_of(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The full shingle sets of the classes in ``nodes`` (node): node, shingles.
 
-    The sets are computed anew from the texts of one document per class, for
-    the classes in ``pairs`` only.
+    They are computed anew from the texts of one document per class.
     """
-    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(classes.select("node", "key", "rep"), "node"), "wanted")
+    wanted = stored(nodes.distinct().join(classes.select("node", "key", "rep"), "node"), "wanted")
     masks, slots = slot_masks(wanted.select(F.xxhash64("rep").alias("k"), F.lit(1).alias("m")), "k", "m", wanted.count())
     rows = with_mask(docs.select("doc_id", "text"), F.xxhash64("doc_id"), masks, slots, "maybe").where("maybe != 0")
     sets = _of_texts(rows, _shingle_set, SHINGLE_SET)
-    sets = sets.join(wanted, (sets.key == wanted.key) & sets.doc_id.eqNullSafe(wanted.rep)).select("node", "shingles")
+    return sets.join(wanted, (sets.key == wanted.key) & sets.doc_id.eqNullSafe(wanted.rep)).select("node", "shingles")
+
+
+def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
+    sets = _sets_of(docs, classes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
     first = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = first.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -167,64 +167,6 @@ def _sizes(members: DataFrame, hub: Column) -> DataFrame:
     return members.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("size")).where("size > 1")
 
 
-def _outsiders(most: int):
-    """For rows in order of ``cell``, those that ask first: the ``most`` likeliest partners of each from other components."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, asking = None, []
-        for batch in batches:
-            node, of, n, low, high, cells, asks = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            cuts = np.flatnonzero((cells[1:] != cells[:-1]) | (asks[1:] != asks[:-1])) + 1
-            low, high = low.view(np.uint64), high.view(np.uint64)
-            pairs = []
-            for rows in np.split(np.arange(len(cells)), cuts) if len(cells) else ():
-                if cells[rows[0]] != cell:
-                    cell, asking = cells[rows[0]], []
-                if asks[rows[0]]:
-                    asking.append([x[rows] for x in (node, of, n, low, high)])
-                    continue
-                if not asking:
-                    continue
-                a, a_of, a_n, a_low, a_high = (np.concatenate(x)[:, None] for x in zip(*asking, strict=True))
-                for at in range(0, len(rows), TILE):
-                    r = rows[at : at + TILE]
-                    differ = np.bitwise_count(a_low ^ low[r]) + np.bitwise_count(a_high ^ high[r])
-                    alike = (a_of != of[r]) & (differ <= MOST_BITS) & (100 * np.minimum(a_n, n[r]) >= SIMILAR * np.maximum(a_n, n[r]))
-                    if alike.sum(axis=1).max() > most:
-                        differ = np.where(alike, differ, 255)
-                        alike &= differ <= np.partition(differ, most - 1, axis=1)[:, most - 1 : most]
-                        pairs.append(np.array([[MORE], [MORE]]))
-                    i, j = np.nonzero(alike)
-                    pairs.append(np.sort([a[i, 0], node[r[j]]], axis=0))
-            found = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b"])
-
-    return run
-
-
-def _likeliest(crowded: DataFrame, of: DataFrame, most: int) -> DataFrame:
-    """Pairs (a, b) of classes that share a crowded bucket but not yet a component.
-
-    Every class outside the largest component of a bucket asks for its closest
-    partners there, by the bits of the signatures.  Large buckets are searched
-    by many tasks, each with some of those that ask and some of the members.
-    """
-    rows = crowded.join(of, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("top"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    parts, slices = F.ceil((F.col("all") - F.col("most")) / ASKING), F.ceil(F.col("all") / MEMBERS)
-    open_ = stored(sizes.where("all > most").select("key", "top", parts.cast("int").alias("parts"), slices.cast("int").alias("slices")), "open-buckets")
-    rows = rows.join(open_, "key")
-    part, one = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["node", "component", "n", F.col("bits")[0].alias("low"), F.col("bits")[1].alias("high")]
-    asking = rows.where("component != top").withColumn("part", part).withColumn("slice", every("slices"))
-    members = rows.withColumn("slice", one).withColumn("part", every("parts"))
-    both = [x.select(*columns, F.xxhash64("key", "part", "slice").alias("cell"), F.lit(asks).alias("asks")) for x, asks in ((asking, True), (members, False))]
-    dealt = both[0].union(both[1]).repartition("cell").sortWithinPartitions("cell", F.desc("asks"))
-    return dealt.mapInArrow(_outsiders(most), "a bigint, b bigint").distinct()
-
-
 def _joined(of: DataFrame, links: DataFrame) -> DataFrame:
     """``of`` (node, component) after more ``links`` (a, b) between nodes."""
     for side in ("a", "b"):
@@ -235,23 +177,77 @@ def _joined(of: DataFrame, links: DataFrame) -> DataFrame:
     return stored(known.join(merged.toDF("component", "c"), "component", "left").select("node", F.coalesce("c", "component").alias("component")), "settled")
 
 
-def _settled(docs: DataFrame, classes: DataFrame, placed: DataFrame, of: DataFrame, tested: DataFrame) -> DataFrame:
-    """``of`` (node, component) with all links inside crowded buckets added.
+class Asking:
+    """Shingle sets that look for similar ones in other components."""
+
+    def __init__(self, node: np.ndarray, component: np.ndarray, sets: list[np.ndarray]):
+        self.node, self.component = node, component
+        self.size = np.array([len(s) for s in sets])
+        values = np.concatenate(sets)
+        order = np.argsort(values, kind="stable")
+        self.values, self.owner = values[order], np.repeat(np.arange(len(sets)), self.size)[order]
+
+    def linked(self, found: np.ndarray, component: int) -> np.ndarray:
+        """Which sets are similar enough to ``found`` and not in its component."""
+        first, last = np.searchsorted(self.values, found, "left"), np.searchsorted(self.values, found, "right")
+        many = last - first
+        at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+        common = np.bincount(self.owner[at], minlength=len(self.size))
+        return np.flatnonzero((100 * common >= SIMILAR * (self.size + len(found) - common)) & (self.component != component))
+
 
-    The closest pairs across components are confirmed first, then more, until
-    every pair that could be similar is in one component or was ``tested``.
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between components, for rows in order of ``cell`` in which those that ask come first.
+
+    Of all links between a class and a component, one per batch is enough.
+    """
+    cell, parts, asking = None, [], None
+    for batch in batches:
+        node, component, cells, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "component", "cell", "asks"))
+        shingles, links = batch.column("shingles"), {}
+        for r in range(len(batch)):
+            if cells[r] != cell:
+                cell, parts, asking = cells[r], [], None
+            found = shingles[r].values.to_numpy()
+            if asks[r]:
+                parts.append((node[r], component[r], found))
+            elif parts:
+                if asking is None:
+                    nodes, components, sets = zip(*parts, strict=True)
+                    asking = Asking(np.array(nodes), np.array(components), list(sets))
+                for i in asking.linked(found, component[r]):
+                    links[asking.node[i], component[r]] = node[r]
+        yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array(list(links.values()), pa.int64())], names=["a", "b"])
+
+
+def _settled(docs: DataFrame, classes: DataFrame, placed: DataFrame, of: DataFrame) -> DataFrame:
+    """``of`` (node, component) with all components joined that have a link within a crowded bucket.
+
+    Classes whose crowded buckets overlap form a family.  Within it, those
+    outside its largest component are compared with everyone, on full shingle
+    sets.  Tasks each get some of those that ask and some of the members, and
+    return links only, so neither memory nor rows grow with the pairs.
     """
-    crowded = placed.where(f"size > {SMALL}").select("key", "node").join(classes.select("node", "n", "bits"), "node")
-    crowded, most = stored(crowded, "crowded"), CLOSEST
-    while True:
-        likeliest = stored(_likeliest(crowded, of, most), "likeliest")
-        new = stored(likeliest.where(F.col("a") != MORE).join(tested, ["a", "b"], "left_anti"), "likeliest")
-        if not new.isEmpty():
-            of = _joined(of, _confirmed(docs, classes, new))
-            tested = stored(tested.union(new), "tested")
-        if likeliest.where(F.col("a") == MORE).isEmpty():
-            return of
-        most *= CLOSEST
+    rows = placed.where(f"size > {SMALL}").select("key", "hub", "node").join(of, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = stored(rows, "crowded")
+    open_ = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
+    rows = stored(rows.join(open_, "key"), "open-buckets")
+    if rows.isEmpty():
+        return of
+    family = connected_components(rows.where("hub != node").select("hub", "node")).toDF("node", "family")
+    members = stored(rows.select("node", "component").distinct().join(family, "node"), "members")
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max_by("component", F.struct("n", "component")).alias("top"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    grid = [F.ceil(n / most).cast("int").alias(name) for n, most, name in ((F.col("all") - F.col("most"), ASKING, "parts"), (F.col("all"), MEMBERS, "slices"))]
+    members = members.join(stored(sizes.where("all > most").select("family", "top", *grid), "families"), "family")
+    members = stored(members.join(_sets_of(docs, classes, members.select("node")), "node"), "member-sets")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = members.where("component != top").withColumn("part", own("parts")).withColumn("slice", every("slices"))
+    asked = members.withColumn("slice", own("slices")).withColumn("part", every("parts"))
+    cells = [x.select("node", "component", "shingles", F.xxhash64("family", "part", "slice").alias("cell"), F.lit(asks).alias("asks")) for x, asks in ((asking, True), (asked, False))]
+    dealt = cells[0].union(cells[1]).repartition("cell").sortWithinPartitions("cell", F.desc("asks"))
+    return _joined(of, stored(dealt.mapInArrow(_compared, "a bigint, b bigint"), "crowd-links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -266,12 +262,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts with equal sets are one class from the start, so copies add no
     pairs.  In a large bucket every class first meets the smallest only; where
-    that leaves several components, their closest members meet until all links
-    between them are found.
+    that leaves several components, all members are compared.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = stored(_of_texts(docs, _signature, SIGNATURE), "signatures")
-    same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+    same = signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     classes = stored(same.withColumn("node", F.monotonically_increasing_id()), "classes")
     bands = classes.select("node", F.posexplode("bands").alias("i", "key"))
     placed = stored(bands.join(stored(_sizes(bands, F.min("node")), "buckets"), "key"), "placed")
@@ -285,7 +281,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = rest.join(sides[0], "a", "left").join(sides[1], "b", "left").where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     apart = stored(apart.select("a", "b"), "apart")
     links = links.union(_confirmed(docs, classes, apart))
-    of = _settled(docs, classes, placed, connected_components(links), closest.union(apart))
+    of = stored(connected_components(links), "linked")
+    of = _settled(docs, classes, placed, of)
     placed = classes.join(of, "node", "left").select("key", "rep", F.coalesce("component", "node").alias("component"))
     least = stored(placed.groupBy("component").agg(F.min("rep").alias("component_id")), "components")
     groups = stored(placed.join(least, "component").select("key", "component_id"), "groups")

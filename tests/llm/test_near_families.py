@@ -47,7 +47,7 @@ def test_versions_join_a_large_family_through_its_original(spark):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_random_families_equal_all_pairs(spark, monkeypatch, seed):
-    # Tiny tiles make every crowded bucket a search over several tasks.
+    # Tiny parts make the search of every family take several tasks.
     monkeypatch.setattr(near_dedup, "ASKING", 8)
     monkeypatch.setattr(near_dedup, "MEMBERS", 16)
     draw = random.Random(seed)
