@@ -83,35 +83,29 @@ def quantile_columns(counts: Column, n: Column) -> list[Column]:
     return [histogram_quantile(q, counts, n).alias(name) for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99"))]
 
 
-def _slot_start(ts: Column, slide: int) -> Column:
+def slot_start(ts: Column, slide: int) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / slide) * slide)
 
 
-def sliding_window_aggregates(
-    requests: DataFrame, window_seconds: int = spec.RATE_WINDOW_SECONDS, slide_seconds: int = spec.RATE_SLIDE_SECONDS
-) -> DataFrame:
-    """Per endpoint and sliding window: requests, errors, latency count and bucket counts.
+def slot_counts(unique: DataFrame) -> DataFrame:
+    """Per endpoint and ``slot``: requests, errors, latency count and bucket counts."""
+    lat = F.col("latency_s")
+    return unique.groupBy("endpoint", "slot").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(is_error()).alias("errors"),
+        F.count(lat).alias("latency_count"),
+        *[c.alias(f"_c{i}") for i, c in enumerate(bucket_count_columns(lat))],
+    )
 
-    Requests are first reduced to one row per endpoint and slide-wide slot
-    (every window is a union of whole slots); only those slot rows are then
-    copied into the ``window / slide`` windows that contain them.  Raw rows
-    are never multiplied, and both aggregations combine on the map side.
+
+def window_aggregates(slots: DataFrame, window_seconds: int = spec.RATE_WINDOW_SECONDS, slide_seconds: int = spec.RATE_SLIDE_SECONDS) -> DataFrame:
+    """Add up slide-wide slots into the ``window / slide`` windows that contain them.
+
+    A slot may come in several rows, each with a part of its counts.
     """
     if window_seconds % slide_seconds:
         raise ValueError("window must be a whole number of slides")
-    per_window = window_seconds // slide_seconds
-    lat = F.col("latency_s")
-    slots = (
-        unique_requests(requests, _slot_start(F.col("ts"), slide_seconds).alias("slot"))
-        .groupBy("endpoint", "slot")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(is_error()).alias("errors"),
-            F.count(lat).alias("latency_count"),
-            *[c.alias(f"_c{i}") for i, c in enumerate(bucket_count_columns(lat))],
-        )
-    )
-    offsets = F.sequence(F.lit(0), F.lit(per_window - 1))
+    offsets = F.sequence(F.lit(0), F.lit(window_seconds // slide_seconds - 1))
     expanded = slots.select(
         "*",
         F.explode(F.transform(offsets, lambda k: F.col("slot") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), k * slide_seconds))).alias("window_start"),
@@ -125,6 +119,20 @@ def sliding_window_aggregates(
     )
 
 
+def sliding_window_aggregates(
+    requests: DataFrame, window_seconds: int = spec.RATE_WINDOW_SECONDS, slide_seconds: int = spec.RATE_SLIDE_SECONDS
+) -> DataFrame:
+    """Per endpoint and sliding window: requests, errors, latency count and bucket counts.
+
+    Requests are first reduced to one row per endpoint and slide-wide slot
+    (every window is a union of whole slots); only those slot rows are then
+    copied into the windows that contain them.  Raw rows are never
+    multiplied, and both aggregations combine on the map side.
+    """
+    slots = slot_counts(unique_requests(requests, slot_start(F.col("ts"), slide_seconds).alias("slot")))
+    return window_aggregates(slots, window_seconds, slide_seconds)
+
+
 def request_error_rates(requests: DataFrame, window_seconds: int = spec.RATE_WINDOW_SECONDS, slide_seconds: int = spec.RATE_SLIDE_SECONDS) -> DataFrame:
     agg = sliding_window_aggregates(requests, window_seconds, slide_seconds)
     return agg.select(
@@ -140,9 +148,9 @@ def latency_quantiles(requests: DataFrame, window_seconds: int = spec.RATE_WINDO
     return agg.select("endpoint", "window_start", *quantile_columns(F.col("bucket_counts"), F.col("latency_count")))
 
 
-def request_windows(requests: DataFrame, window_seconds: int = spec.RATE_WINDOW_SECONDS, slide_seconds: int = spec.RATE_SLIDE_SECONDS) -> DataFrame:
-    """Rates and latency quantiles of each endpoint and sliding window in one pass."""
-    return sliding_window_aggregates(requests, window_seconds, slide_seconds).select(
+def window_rates(windows: DataFrame, window_seconds: int = spec.RATE_WINDOW_SECONDS) -> DataFrame:
+    """Rates and latency quantiles of each endpoint and sliding window from its counts."""
+    return windows.select(
         "endpoint",
         "window_start",
         (F.col("requests") / F.lit(float(window_seconds))).alias("req_rate"),

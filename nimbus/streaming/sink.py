@@ -2,14 +2,11 @@
 
 Each micro-batch overwrites the folder of its own epoch id, so a batch
 replayed after a failure rewrites the same rows instead of adding them
-again; the checkpoint records which epochs committed.  For aggregations in
-update mode, the current value of a key is its row from the latest epoch.
+again; the checkpoint records which epochs committed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +17,6 @@ def epoch_path(out_dir: str, epoch_id: int) -> str:
     return join(out_dir, f"epoch={epoch_id}")
 
 
-def epoch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_path(out_dir, epoch_id))
-
-    return write
-
-
 def read_epochs(spark: SparkSession, out_dir: str, schema=None, before: int | None = None) -> DataFrame | None:
     """All epoch folders written so far (only those before ``before`` when given)."""
     if not has_data(spark, out_dir):
@@ -38,14 +28,3 @@ def read_epochs(spark: SparkSession, out_dir: str, schema=None, before: int | No
     if before is not None:
         df = df.where(F.col("epoch") < before)
     return df
-
-
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """For update-mode output: each key's row from the newest epoch that wrote it."""
-    df = spark.read.option("basePath", out_dir).parquet(out_dir)
-    values = [c for c in columns if c not in keys]
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
-        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-    )

@@ -6,6 +6,7 @@ from conftest import expose, land_files
 
 from nimbus.operators import telemetry as tm
 from nimbus.plans import ingest as ing
+from nimbus.streaming import telemetry as stream
 from nimbus.streaming.ingest import run_ingest_stream
 from nimbus.streaming.telemetry import run_request_rates_stream, run_telemetry_stream
 
@@ -97,3 +98,19 @@ def test_late_requests_count_after_days_and_a_restart(spark, scratch):
     got = run_request_rates_stream(spark, live, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1).collect()
     want = tm.request_error_rates(df.drop("_part")).collect()
     assert {(r.window_start, r.req_rate) for r in got} == {(r.window_start, r.req_rate) for r in want}
+
+
+def test_merged_counts_hold_every_batch_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream, "FANOUT", 2)
+    rows = requests_rows()
+    rows += [(900, None, None, "GET", "/predictions", None, 200, 0.2, "m")] * 2
+    df = spark.createDataFrame(rows, REQ_SCHEMA).withColumn("_part", F.col("request_id") % 5)
+    again = df.where("request_id % 50 = 0").withColumn("_part", F.lit(5))  # lines sent again in a later file
+    files = land_files(df.union(again), "_part", 6, f"{scratch}/src")
+    live = expose(files[:3], f"{scratch}/live")
+    run_telemetry_stream(spark, live, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
+    expose(files[3:], live)
+    got = run_telemetry_stream(spark, live, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1).collect()
+    want = tm.request_counts(df).collect()
+    assert {(r.endpoint, r.requests) for r in got} == {(r.endpoint, r.requests) for r in want}
+    assert stream.covering_folders(6) == ["level-2-0", "level-1-2"]
