@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from nimbus import spec
 from nimbus.operators import accuracy as acc
 from nimbus.operators import features as feat
-from nimbus.operators import gaps, gauges, intervals, predictions, series, telemetry
+from nimbus.operators import drift, gaps, gauges, intervals, outages, predictions, series, telemetry
 from nimbus.operators.forecast import mean_of_last_two, recursive_forecast as _recursive_forecast
 from nimbus.operators.model import feature_importances, load_model, score_holdout as _score_holdout, tree_summary
 from nimbus.plans import ingest as ingest_plan
@@ -32,6 +32,8 @@ from nimbus.plans.backtest import horizon_backtest as _horizon_backtest
 from nimbus.plans.champion import champion_selection as _champion_selection
 from nimbus.plans.forecasting import append_batch, forecast_run as _forecast_run, stand_in_batch
 from nimbus.plans.monitoring import monitoring_run as _monitoring_run, serve_predictions as _serve_predictions
+from nimbus.plans.replay import daily_replay as _daily_replay
+from nimbus.plans.revision import archive_revision as _archive_revision
 from nimbus.plans.training import model_paths, training_run as _training_run
 from nimbus.sources import history_csv, responses
 from nimbus.sources.store import AppendOnlyTable, observation_insert_ignore as _insert_ignore, records_export as _records_export, write_json_lines
@@ -48,6 +50,7 @@ RUN_TIME = dt.datetime(2025, 6, 30, 6, 0)
 ACTIVE_MODEL = "gbt_v8"
 FORECAST_MODEL_ID = "gbt_spark"
 HISTORY_DAYS = (dt.date(2025, 6, 1), dt.date(2025, 6, 30))
+OUTAGE_PERIOD = (dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1))
 
 
 def _t(spark, base_dir, name) -> DataFrame:
@@ -121,6 +124,11 @@ def ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def archive_revision(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = run_dir(spark, "revision")
+    return _archive_revision(spark, _t(spark, base_dir, "api_responses"), _t(spark, base_dir, "observations"), join(run, "corrections"), run)
+
+
 def gap_backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return gaps.gap_backfill_plan(_t(spark, base_dir, "observations"), _t(spark, base_dir, "stations"))
 
@@ -228,6 +236,13 @@ def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.series_coverage(extended.withColumnRenamed("source", "part"), split.withColumnRenamed("split", "part"))
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift of the test rows' features; the counts are written once, as they are read twice."""
+    counts = join(run_dir(spark, "drift"), "counts")
+    drift.value_counts(_split(spark, base_dir)).write.parquet(counts)
+    return drift.feature_drift(spark.read.parquet(counts))
+
+
 def persistence_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return acc.persistence_baseline(_split(spark, base_dir).where(F.col("split") == "test"))
 
@@ -283,6 +298,11 @@ def forecast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return intervals.forecast_intervals(preds, spark.read.parquet(join(run, "misses")))
 
 
+def forecast_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = [_t(spark, base_dir, name) for name in ("stations", "predictions", "requests")]
+    return outages.forecast_outages(*tables, *OUTAGE_PERIOD)
+
+
 def serve_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _serve_predictions(spark, _t(spark, base_dir, "predictions"), PREFIX, run_dir(spark, "serve"))
 
@@ -434,6 +454,14 @@ def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.forecast
 
 
+def daily_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay all days of the landed responses with the model in use, on a run copy of store and log."""
+    model = _trained_model(spark, base_dir)
+    run = run_dir(spark, "replay")
+    store, log = (_store(spark, base_dir, name, run) for name in ("observations", "predictions"))
+    return _daily_replay(spark, _t(spark, base_dir, "api_responses"), store, log, model, FORECAST_MODEL_ID, run)
+
+
 def horizon_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     model = _trained_model(spark, base_dir)
     series_df = td.training_series(_t(spark, base_dir, "history_lines"), _t(spark, base_dir, "observations")).drop("source")

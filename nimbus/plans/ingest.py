@@ -33,7 +33,7 @@ def _apply_order() -> F.Column:
     return F.struct(F.col("requested_at"), source_rank, F.col("response_id"))
 
 
-def merge_sources(responses: DataFrame, order: str = "applied") -> DataFrame:
+def winning_buckets(responses: DataFrame, order: str = "applied") -> DataFrame:
     """One row per (station_id, ts) offered by any usable response, from the first to offer it.
 
     ``order`` 'applied' ranks responses by request time, then archive before
@@ -44,11 +44,16 @@ def merge_sources(responses: DataFrame, order: str = "applied") -> DataFrame:
     rank = _apply_order() if order == "applied" else F.col("response_id")
     return (
         buckets.groupBy(spec.KEY, spec.TS)
-        .agg(F.min_by(F.struct(spec.VALUE, "source", "response_id"), rank).alias("_w"))
-        .select(spec.KEY, spec.TS, F.col("_w.value").alias("value"), F.col("_w.source").alias("source"), F.col("_w.response_id").alias("response_id"))
+        .agg(F.min_by(F.struct(spec.VALUE, "source", "response_id", "requested_at"), rank).alias("_w"))
+        .select(spec.KEY, spec.TS, "_w.*")
     )
 
 
+def merge_sources(responses: DataFrame, order: str = "applied") -> DataFrame:
+    """The merged series: each station's buckets with their value and the response that supplied it."""
+    return winning_buckets(responses, order).drop("requested_at")
+
+
 def ingest_counts(responses: DataFrame) -> DataFrame:
     """Buckets offered per source and in total (source NULL), ignored ones included.
 
@@ -116,11 +121,12 @@ def _buckets_sql() -> str:
 )"""
 
 
-MERGE_SOURCES_SQL = f"WITH {_buckets_sql()} SELECT station_id, ts, value, source, response_id FROM merged"
-INGEST_COUNTS_SQL = f"WITH {_buckets_sql()} SELECT source, count(*) AS buckets FROM buckets GROUP BY ROLLUP (source)"
-INGEST_RUN_SQL = f"""WITH {_buckets_sql()}
+BUCKETS_CTE = _buckets_sql()
+MERGE_SOURCES_SQL = f"WITH {BUCKETS_CTE} SELECT station_id, ts, value, source, response_id FROM merged"
+INGEST_COUNTS_SQL = f"WITH {BUCKETS_CTE} SELECT source, count(*) AS buckets FROM buckets GROUP BY ROLLUP (source)"
+INGEST_RUN_SQL = f"""WITH {BUCKETS_CTE}
 SELECT m.station_id, m.ts, m.value, m.response_id FROM merged m
 WHERE NOT EXISTS (SELECT 1 FROM observations o WHERE o.station_id = m.station_id AND o.ts = m.ts)"""
-INGEST_STREAM_SQL = f"""WITH {_buckets_sql()}
+INGEST_STREAM_SQL = f"""WITH {BUCKETS_CTE}
 SELECT m.station_id, m.ts, m.value, m.response_id FROM merged_arrival m
 WHERE NOT EXISTS (SELECT 1 FROM observations o WHERE o.station_id = m.station_id AND o.ts = m.ts)"""

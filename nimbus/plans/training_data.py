@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nimbus import spec
+from nimbus.operators import drift
 from nimbus.operators.features import feature_table
 from nimbus.operators.resample import resample_mean
 from nimbus.operators.series import chronological_split, extend_history
@@ -100,3 +101,13 @@ SELECT station_id, part, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts
 OBSERVATION_INSERT_IGNORE_SQL = f"""WITH {HISTORY_BUCKETS_CTE}
 SELECT h.station_id, h.ts, h.value FROM hist h
 WHERE NOT EXISTS (SELECT 1 FROM observations o WHERE o.station_id = h.station_id AND o.ts = h.ts)"""
+FEATURE_DRIFT_SQL = f"""WITH {HISTORY_BUCKETS_CTE}, long AS (
+  SELECT split, CAST(month(ts) AS INTEGER) AS month, unnest({list(drift.COLUMNS)}) AS feature,
+         round(unnest([{", ".join(drift.COLUMNS)}]), {drift.DECIMALS}) AS x FROM split_rows WHERE split IS NOT NULL
+), shares AS (
+  SELECT feature, month, x, count(*) FILTER (WHERE split = 'train') OVER upto AS a, count(*) FILTER (WHERE split = 'test') OVER upto AS b,
+         count(*) FILTER (WHERE split = 'train') OVER w AS n_train, count(*) FILTER (WHERE split = 'test') OVER w AS n_test
+  FROM long WINDOW w AS (PARTITION BY feature, month), upto AS (PARTITION BY feature, month ORDER BY x)
+)
+SELECT feature, month, n_train, n_test, max(abs(a / n_train - b / n_test)) AS drift
+FROM shares WHERE n_train > 0 AND n_test > 0 GROUP BY 1, 2, 3, 4"""

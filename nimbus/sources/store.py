@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbus import spec
@@ -83,24 +84,26 @@ def next_ids(preds: DataFrame) -> tuple[int, int]:
     return int(row["p"] or 0), int(row["b"] or 0)
 
 
-def assign_prediction_ids(batch: DataFrame, max_prediction_id: int, max_batch_id: int, issued_at: dt.datetime, model_id: str) -> DataFrame:
-    """Give a new forecast batch per station rising ids, one issue time and a model id.
+def assign_prediction_ids(
+    batch: DataFrame, max_prediction_id: int, max_batch_id: int, issued_at: dt.datetime | Column, model_id: str, keys: Sequence[str] = (spec.KEY,)
+) -> DataFrame:
+    """Give new forecast batches, one for each value of ``keys``, rising ids, an issue time and a model id.
 
-    Rows are range-partitioned and sorted by (station_id, step), so
+    Rows are range-partitioned and sorted by (keys, step), so
     ``monotonically_increasing_id`` rises in that order across partitions
     without gathering rows on one task.  Ids are unique and greater than
-    every existing one, though not consecutive.  A station's batch_id is
+    every existing one, though not consecutive.  A batch_id is
     derived from the id of its first step.
     """
-    ordered = batch.repartitionByRange(spec.KEY, "step").sortWithinPartitions(spec.KEY, "step")
+    ordered = batch.repartitionByRange(*keys, "step").sortWithinPartitions(*keys, "step")
     with_seq = ordered.withColumn("_seq", F.monotonically_increasing_id())
-    first = F.min("_seq").over(Window.partitionBy(spec.KEY))
+    first = F.min("_seq").over(Window.partitionBy(*keys))
     return with_seq.select(
         (F.col("_seq") + F.lit(max_prediction_id + 1)).alias("prediction_id"),
         (first + F.lit(max_batch_id + 1)).alias("batch_id"),
         spec.KEY,
         F.col("step").cast("int").alias("step"),
-        F.lit(issued_at).cast("timestamp_ntz").alias("issued_at"),
+        (issued_at if isinstance(issued_at, Column) else F.lit(issued_at)).cast("timestamp_ntz").alias("issued_at"),
         "target_ts",
         F.col("prediction").cast("double").alias("prediction"),
         F.lit(model_id).alias("model_id"),

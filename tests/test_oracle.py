@@ -14,9 +14,9 @@ import pandas as pd
 import pytest
 
 from nimbus import catalog
-from nimbus.operators import accuracy, features, gaps, gauges, intervals, predictions, series, telemetry
+from nimbus.operators import accuracy, features, gaps, gauges, intervals, outages, predictions, series, telemetry
 from nimbus.operators.forecast import RECURSIVE_FORECAST_LINEAR_SQL
-from nimbus.plans import ingest, training_data
+from nimbus.plans import ingest, revision, training_data
 from nimbus.sources import history_csv, responses
 
 TABLES = ["stations", "history_lines", "api_responses", "observations", "predictions", "requests", "accuracy_log"]
@@ -54,6 +54,9 @@ CASES = {
     "gap_backfill_plan": (catalog.gap_backfill_plan, gaps.GAP_BACKFILL_PLAN_SQL),
     "forecast_intervals": (catalog.forecast_intervals, intervals.FORECAST_INTERVALS_SQL_TEMPLATE.format(ingested=ingest.INGEST_RUN_SQL)),
     "ingest_run": (catalog.ingest_run, ingest.INGEST_RUN_SQL),
+    "archive_revision": (catalog.archive_revision, revision.ARCHIVE_REVISION_SQL),
+    "feature_drift": (catalog.feature_drift, training_data.FEATURE_DRIFT_SQL),
+    "forecast_outages": (catalog.forecast_outages, outages.forecast_outages_sql(*catalog.OUTAGE_PERIOD)),
     "latest_predictions": (catalog.latest_predictions, predictions.LATEST_PREDICTIONS_NULLSAFE_SQL),
     "date_prefix_filter": (catalog.date_prefix_filter, predictions.date_prefix_filter_sql(catalog.PREFIX)),
     "period_filter": (catalog.period_filter, predictions.period_filter_sql(catalog.PERIOD_LO, catalog.PERIOD_HI)),
