@@ -19,10 +19,13 @@ FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 #: What to look for, by kind; which of these a match is, is decided again on the match alone.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "date": r"(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])",
+    "date": r"(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+    r"|(?:0[1-9]|[12][0-9]|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)[0-9]{2}"
+    r"|(?:0[1-9]|1[0-2])/(?:0[1-9]|[12][0-9]|3[01])/(?:19|20)[0-9]{2}",
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}",
+    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}"
+    r"|(?:[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3} )[0-9]{4}|0[0-9]{2,4}[ /-][0-9]{6,8})(?![ .-]?[0-9])",
 }
 #: Numbers in a row that may hold cards, up to where another kind begins.
 PATTERNS["card"] = rf"[0-9](?:(?:[ -](?!(?:{PATTERNS['date']}|{PATTERNS['ip']}|{PATTERNS['ssn']})(?![A-Za-z0-9_])))?[0-9]){{12,199}}"
@@ -117,11 +120,24 @@ def _ip(match: Column, key: str) -> Column:
     return _let(permuted(value, (F.lit(1 << 16), F.lit(1 << 16)), key, "ip"), parts)
 
 
+def _ssn(match: Column, key: str) -> Column:
+    """Another valid number: no area 000, 666 or from 900, no group 00 and no serial 0000."""
+    part = lambda d, at, n: F.substring(d, at, n).cast("bigint")
+    rank = lambda d: (part(d, 1, 3) - F.when(part(d, 1, 3) > 666, 2).otherwise(1)) * (99 * 9999) + (part(d, 4, 2) - 1) * 9999 + part(d, 6, 4) - 1
+    area = lambda n: F.floor(n / (99 * 9999)) + F.when(n >= 665 * 99 * 9999, 2).otherwise(1)
+    padded = lambda number, width: F.lpad(number.cast("string"), width, "0")
+    text = lambda n: F.concat_ws("-", padded(area(n), 3), padded(F.pmod(F.floor(n / 9999), F.lit(99)) + 1, 2), padded(F.pmod(n, F.lit(9999)) + 1, 4))
+    return _let(permuted(_let(_digits(match), rank), (F.lit(898), F.lit(99 * 9999)), key, "ssn"), text)
+
+
 def _date(match: Column, key: str) -> Column:
+    """Another day, written alike; one day has the same pseudonym in all forms."""
     first = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.try_to_date(match, "yyyy-MM-dd"), first)
-    moved = F.date_add(first, permuted(day, tuple(map(F.lit, DAYS)), key, "date").cast("int"))
-    return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.date_format(moved, "yyyy-MM-dd"))
+    iso = F.regexp_replace(F.regexp_replace(match, r"^(..)\.(..)\.(....)$", "$3-$2-$1"), "^(..)/(..)/(....)$", "$3-$1-$2")
+    day = F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), first)
+    alike = lambda d: F.when(match.contains("."), F.date_format(d, "dd.MM.yyyy")).when(match.contains("/"), F.date_format(d, "MM/dd/yyyy")).otherwise(F.date_format(d, "yyyy-MM-dd"))
+    moved = lambda n: F.when(n.between(0, DAYS[0] * DAYS[1] - 1), F.date_add(first, permuted(n, tuple(map(F.lit, DAYS)), key, "date").cast("int")))
+    return _let(_let(day, moved), alike)
 
 
 def _email(match: Column, key: str) -> Column:
@@ -140,7 +156,7 @@ def pseudonym(match: Column, key: str) -> Column:
         ("email", whole("email"), _email(match, key)),
         ("date", whole("date") & _date(match, key).isNotNull(), _date(match, key)),
         ("ip", whole("ip") & octets, _ip(match, key)),
-        ("ssn", whole("ssn") & ~match.rlike("^(?:000|666|9)|-00-|-0000$"), _refilled(match, _let(_digits(match), lambda d: _permuted_digits(d, key, "ssn")))),
+        ("ssn", whole("ssn") & ~match.rlike("^(?:000|666|9)|-00-|-0000$"), _ssn(match, key)),
         ("phone", whole("phone") & length.between(8, 15), _phone(match, key)),
     )
     one = lambda kind, text, n=F.lit(1): F.struct(kind.cast("string").alias("kind"), text.alias("text"), n.alias("n"))

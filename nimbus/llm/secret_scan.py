@@ -37,6 +37,8 @@ RULES = (
 )
 BASE = 3
 MOST_STRINGS = 16
+#: Bits of the mask of a candidate; rules beyond them share bits, and each is verified.
+BITS = 31
 
 
 def required(pattern: str) -> list[set[str]]:
@@ -120,7 +122,7 @@ def candidates(index: DataFrame, queries: dict[int, list[set[str]]], wanted: lis
             for text in sorted(one):
                 some = some | holds(text)
             fits = fits & some
-        rules = rules + F.when(fits, 1 << i).otherwise(0)
+        rules = rules.bitwiseOR(F.when(fits, 1 << i % BITS).otherwise(0))
     return index.groupBy("key").agg(*map(bits, words)).select("key", rules.cast("int").alias("rules")).where("rules != 0")
 
 
@@ -141,7 +143,7 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     none = F.array().cast(SPAN)
     found = []
     for i, r in enumerate(rules):
-        worth = F.col("rules").bitwiseAND(F.lit(1 << i)) != 0 if i in queries else F.col("text").rlike(r.pattern)
+        worth = F.col("rules").bitwiseAND(F.lit(1 << i % BITS)) != 0 if i in queries else F.col("text").rlike(r.pattern)
         found.append(F.when(worth, spans(F.col("text"), r.pattern, r.kind, i, r.group, r.least)).otherwise(none))
     return rows.select("doc_id", F.explode(F.array(F.concat(*found))).alias("found"))
 
