@@ -18,27 +18,14 @@ RECOMMENDED_CONF = {
 }
 
 
-# On a cluster, streaming state (request ids kept for deduplication, open
-# windows) lives in RocksDB off the executor heap, with changelog
-# checkpoints so each batch uploads only what changed.  A local session
-# keeps the in-memory store, which is faster for small state.
-CLUSTER_CONF = {
-    "spark.sql.streaming.stateStore.providerClassName":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
 def build_session(master: str | None = None, app_name: str = "nimbus", extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings.
 
-    ``master`` None leaves the master to the launcher (spark-submit) and
-    counts as a cluster.
+    ``master`` None leaves the master to the launcher (spark-submit).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    cluster = {} if (master or "").startswith("local") else CLUSTER_CONF
-    for key, value in {**RECOMMENDED_CONF, **cluster, **(extra or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
