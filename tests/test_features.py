@@ -134,3 +134,12 @@ def test_chronological_order_numbers_across_months(spark):
     rows = _sparse_months() + _sparse_months()[:3]  # repeated copies count once
     got = chronological_order(spark.createDataFrame(rows, OBS_SCHEMA)).where("station_id = 'S1'").orderBy("ts").collect()
     assert [r.seq for r in got] == list(range(1, 21))
+
+
+def test_rows_reach_their_block_before_anything_sorts_them(spark):
+    from nimbus.operators.series import over_blocks
+
+    series = spark.createDataFrame(_sparse_months(), OBS_SCHEMA)
+    plan = over_blocks(series, feat.feature_columns())._jdf.queryExecution().executedPlan().toString()
+    _, shuffle, below = plan.rpartition("Exchange hashpartitioning(station_id")
+    assert shuffle and "Sort" not in below
