@@ -40,7 +40,8 @@ def horizon_backtest(series: DataFrame, model, start: dt.datetime = spec.TEST_CU
     # Persistence repeats the origin's own value, so it travels along as a column.
     states = origin_states(series, start).withColumn("persistence", F.element_at("vals", -1))
     actual = series.where(F.col(spec.VALUE).isNotNull()).select(spec.KEY, F.col(spec.TS).alias("target_ts"), F.col(spec.VALUE).alias("actual"))
-    matched = forecast_from_state(states, model, [spec.KEY, "origin_ts", "persistence"], horizon).join(actual, [spec.KEY, "target_ts"])
+    # There are ``horizon`` forecasts for each observation, so only the observations are hashed and neither side is sorted.
+    matched = forecast_from_state(states, model, [spec.KEY, "persistence"], horizon).join(actual.hint("shuffle_hash"), [spec.KEY, "target_ts"])
     both = F.array(*[F.struct(F.lit(name).alias("model"), F.col(c).alias("prediction")) for name, c in (("model", "prediction"), ("persistence", "persistence"))])
     joined = matched.select("step", "actual", F.explode(both).alias("_f")).select("step", "actual", "_f.*").where(F.col("prediction").isNotNull())
     a, p = F.col("actual"), F.col("prediction")
