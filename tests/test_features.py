@@ -143,3 +143,15 @@ def test_rows_reach_their_block_before_anything_sorts_them(spark):
     plan = over_blocks(series, feat.feature_columns())._jdf.queryExecution().executedPlan().toString()
     _, shuffle, below = plan.rpartition("Exchange hashpartitioning(station_id")
     assert shuffle and "Sort" not in below
+
+
+def test_training_rows_are_read_without_a_join(spark):
+    from nimbus.operators.series import chronological_split
+
+    rows = [("S1", START + dt.timedelta(days=d), float(d)) for d in range(6)] + [("S2", START, 0.0), ("S2", START + dt.timedelta(days=5), 5.0)]
+    split = chronological_split(spark.createDataFrame(rows, OBS_SCHEMA), START + dt.timedelta(days=1), START + dt.timedelta(days=3))
+    assert sorted((r.station_id, r.value, r.split) for r in split.collect()) == [
+        ("S1", 0.0, "train"), ("S1", 1.0, "train"), ("S1", 4.0, "test"), ("S1", 5.0, "test"), ("S2", 0.0, "train"),
+    ]
+    plan = split.where("split = 'train'")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
