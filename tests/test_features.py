@@ -155,3 +155,8 @@ def test_training_rows_are_read_without_a_join(spark):
     ]
     plan = split.where("split = 'train'")._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_feature_rows_take_one_sort_and_one_window_pass(spark):
+    plan = feat.feature_table(spark.createDataFrame(_sparse_months(), OBS_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == plan.count("Sort [") == plan.count("Exchange") == 1
