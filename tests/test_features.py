@@ -160,3 +160,16 @@ def test_training_rows_are_read_without_a_join(spark):
 def test_feature_rows_take_one_sort_and_one_window_pass(spark):
     plan = feat.feature_table(spark.createDataFrame(_sparse_months(), OBS_SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") == plan.count("Sort [") == plan.count("Exchange") == 1
+
+
+def test_coverage_reads_the_history_once(spark, tmp_path):
+    from nimbus import catalog
+    from nimbus.sources.tables import HISTORY_LINES
+
+    times = [dt.datetime(2024, 12, 30) + dt.timedelta(hours=3 * i) for i in range(20)]
+    lines = [("S1", "f.csv", i, f"{t:%Y-%m-%dT%H:%M},{i}.5") for i, t in enumerate(times)]
+    spark.createDataFrame(lines, HISTORY_LINES).write.parquet(str(tmp_path / "history_lines.parquet"))
+    spark.createDataFrame(grid(times[-1], [1.0, 2.0, 3.0]), OBS_SCHEMA).write.parquet(str(tmp_path / "observations.parquet"))
+    out = catalog.series_coverage(spark, str(tmp_path))
+    assert {r.part: r.n for r in out.collect()} == {"history": 20, "store": 2, "test": 5}
+    assert not [f for f in out.inputFiles() if "history_lines" in f]
