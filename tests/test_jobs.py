@@ -5,6 +5,7 @@ import os
 import pytest
 
 from conftest import OBS_SCHEMA, PRED_SCHEMA, grid
+from nimbus import catalog
 from nimbus.operators.forecast import mean_of_last_two
 from nimbus.plans.backtest import horizon_backtest
 from nimbus.plans.monitoring import monitoring_run, serve_predictions
@@ -79,3 +80,20 @@ def test_create_tables_is_idempotent(spark, scratch):
     create_tables(spark, scratch)
     assert spark.read.parquet(f"{scratch}/observations.parquet").count() == 0
     assert spark.read.parquet(f"{scratch}/predictions.parquet").columns[0] == "prediction_id"
+
+
+def test_first_scoring_trains_on_the_rows_it_has_stored(spark, tmp_path, monkeypatch):
+    class Trained(Exception):
+        pass
+
+    def train(*_, rows):
+        seen.append(rows)
+        raise Trained
+
+    seen, stored = [], spark.range(1)
+    for name, stand_in in (("_t", lambda *_: None), ("_split", lambda *_: stored), ("_training_run", train)):
+        monkeypatch.setattr(catalog, name, stand_in)
+    for query in (catalog.score_holdout, catalog.model_save_load):
+        with pytest.raises(Trained):
+            query(spark, str(tmp_path))
+    assert all(rows is stored for rows in seen) and len(seen) == 2
